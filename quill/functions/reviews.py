@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A bracketed pair of non-negative integers, comma separated, spaces allowed around it.
-HELPFUL_PATTERN = r"^\[ *([0-9]+) *, *([0-9]+) *\]$"
-# Four ASCII digits at the very end of the string.
-YEAR_SUFFIX_PATTERN = r"[0-9]{4}$"
+HELPFUL_PATTERN = r"^\[ *([0-9]+) *, *([0-9]+) *\]\z"
+# Four ASCII digits at the very end of the string (``\\z``: no trailing line break).
+YEAR_SUFFIX_PATTERN = r"[0-9]{4}\z"
 
 
 def _vote(c: Column, group: int) -> Column:
