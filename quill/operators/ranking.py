@@ -44,12 +44,14 @@ def _bucket_expr(value: Column, boundaries: list) -> Column:
 
 
 def range_boundaries(df: DataFrame, col: str, n_values: int | None = None,
-                     rows_per_bucket: int = ROWS_PER_BUCKET,
-                     max_buckets: int = MAX_BUCKETS, seed: int = 17) -> list:
+                     rows_per_bucket: int | None = None,
+                     max_buckets: int | None = None, seed: int = 17) -> list:
     """Sorted bucket boundaries for ``col`` from a bounded random sample.
 
     Only the sample reaches the driver: at most ``max_buckets * SAMPLES_PER_BUCKET`` values.
     """
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
+    max_buckets = max_buckets or MAX_BUCKETS
     if n_values is None:
         n_values = df.count()
     n_buckets = int(min(max_buckets, max(1, math.ceil(n_values / rows_per_bucket))))
