@@ -137,3 +137,23 @@ def dense_codes(df: DataFrame, col: str, group_cols: list[str] | None = None,
     group_cols = list(group_cols or [])
     rt = running_totals(df, [col], group_cols)
     return rt.select(*group_cols, col, F.col("d_before").cast("int").alias(code_col))
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str) -> DataFrame:
+    """For each distinct ``order_col`` value: the maximum of ``value_col`` over rows with a
+    strictly smaller ordering value (NULL when there is none).
+
+    Same scheme as ``running_totals``: per-value maxima, range buckets from a bounded
+    sample, a prefix maximum over the (small) bucket table and a window inside buckets.
+    """
+    per_value = df.where(F.col(order_col).isNotNull()).groupBy(order_col).agg(
+        F.max(value_col).alias("_vmax"))
+    boundaries = range_boundaries(per_value, order_col)
+    keyed = per_value.withColumn(BUCKET, _bucket_expr(F.col(order_col), boundaries))
+    buckets = keyed.groupBy(BUCKET).agg(F.max("_vmax").alias("_bmax"))
+    prior_buckets = Window.partitionBy(F.lit(0)).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = buckets.select(BUCKET, F.max("_bmax").over(prior_buckets).alias("_off"))
+    within = Window.partitionBy(BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    out = keyed.join(offsets, on=BUCKET).withColumn("_in", F.max("_vmax").over(within))
+    best = F.greatest(F.col("_off"), F.col("_in"))
+    return out.select(order_col, best.alias("max_before"))

@@ -16,7 +16,7 @@ Design notes for large catalogues:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.functions import catalog as cat
@@ -367,3 +367,42 @@ def product_feature_table(spark: SparkSession, root: str, output: str | None = N
     if output:
         result = write_table(result, f"{output}/product_feature_table")
     return result
+
+
+# ---------------------------------------------------------------------------------
+# catalogue ingest
+# ---------------------------------------------------------------------------------
+
+RECORD_FIELDS = ["title", "price", "imUrl", "related", "salesRank", "categories", "brand", "description"]
+MAP_FIELDS = ("related", "salesRank")
+
+
+def _comparable_record() -> Column:
+    """The record as a struct in which maps become their entry lists (stored order), so
+    records can be grouped and compared entry by entry."""
+    fields = [F.map_entries(F.col(c)).alias(c) if c in MAP_FIELDS else F.col(c).alias(c)
+              for c in RECORD_FIELDS]
+    return F.struct(*fields)
+
+
+def ingest_products(products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted, conflicting rows): one record per asin whose rows are all identical;
+    every row of an asin with two or more different records is set aside."""
+    distinct = products.select("asin", _comparable_record().alias("r")).distinct()
+    per_key = distinct.groupBy("asin").agg(F.count(F.lit(1)).alias("n"), F.first("r").alias("r"))
+    accepted = per_key.where(F.col("n") == 1).select(
+        "asin", *[F.map_from_entries(F.col(f"r.{c}")).alias(c) if c in MAP_FIELDS
+                  else F.col(f"r.{c}").alias(c) for c in RECORD_FIELDS])
+    accepted = accepted.withColumn("price", missing_as_null(F.col("price")))
+    conflicts = per_key.where(F.col("n") > 1).select("asin")
+    rejected = products.join(conflicts, on="asin", how="left_semi")
+    return accepted.select("asin", *RECORD_FIELDS), rejected
+
+
+def product_ingest(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """One catalogue record per product key; conflicting keys go to quarantine."""
+    accepted, rejected = ingest_products(read_products(spark, root))
+    if output:
+        write_table(rejected, f"{output}/product_quarantine")
+        accepted = write_table(accepted, f"{output}/products")
+    return accepted

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quill.functions import reviews as rv
 from quill.operators.profile import describe, round_half_even
+from quill.operators.ranking import running_max_before
 from quill.sources.sinks import write_nested_json, write_table
 from quill.sources.tables import REVIEW_SCHEMA, read_reviews
 
@@ -21,6 +22,7 @@ REVIEW_COLUMNS = [f.name for f in REVIEW_SCHEMA.fields]
 PROFILE_COLUMNS = ["number_products_rated", "avg_ratings", "reviewing_since", "helpful_votes", "total_votes"]
 DESCRIBE_LABELS = {"q25": "25%", "q50": "50%", "q75": "75%"}
 LATE_AFTER_SECONDS = 30 * 86400
+LATE_AFTER_DAYS = 30
 
 
 # ---------------------------------------------------------------------------------
@@ -201,3 +203,56 @@ def late_review_report(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(lag > F.lit(float(LATE_AFTER_SECONDS))).alias("n_late"),
         (F.max(lag) / F.lit(86400.0)).alias("max_lag_days"))
+
+
+# ---------------------------------------------------------------------------------
+# daily counts with the late-delivery rule
+# ---------------------------------------------------------------------------------
+
+def lit_ntz(value) -> Column:
+    """A ``timestamp_ntz`` literal, built from text so no time zone is applied."""
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def lit_date(value) -> Column:
+    return F.lit(None if value is None else value.isoformat()).cast("date")
+
+
+def daily_partials(kept: DataFrame) -> DataFrame:
+    r = rv.rating(F.col("overall"))
+    return kept.groupBy("review_date").agg(
+        F.count(F.lit(1)).alias("n"), F.count(r).alias("n_rated"), F.sum(r).alias("rating_sum"))
+
+
+def finish_daily(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("review_date").agg(
+        F.sum("n").cast("bigint").alias("n_reviews"), F.sum("n_rated").cast("bigint").alias("n_rated"),
+        (F.sum("rating_sum") / F.sum("n_rated")).alias("mean_rating"))
+
+
+def flag_late(rows: DataFrame, carried: dict | None = None, late_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Add ``review_date`` and ``late``: the event day is more than ``late_days`` before
+    the greatest event day among rows delivered strictly earlier.
+
+    ``carried`` summarises earlier batches: the last delivery time seen, the greatest
+    event day delivered before it and the greatest event day delivered at it.
+    """
+    dated = rows.withColumn("review_date", rv.epoch_day(F.col("unixReviewTime")))
+    before = running_max_before(dated.select("loaded_at", "review_date"), "loaded_at", "review_date")
+    flagged = dated.join(before, on="loaded_at", how="left")
+    horizon = F.col("max_before")
+    if carried and carried.get("last_loaded") is not None:
+        last = lit_ntz(carried["last_loaded"])
+        all_earlier = F.greatest(lit_date(carried["max_below"]), lit_date(carried["max_at"]))
+        from_earlier = F.when(F.col("loaded_at") > last, all_earlier).otherwise(lit_date(carried["max_below"]))
+        horizon = F.greatest(horizon, from_earlier)
+    late = F.coalesce(F.datediff(horizon, F.col("review_date")) > F.lit(late_days), F.lit(False))
+    return flagged.withColumn("late", late).drop("max_before")
+
+
+
+def daily_review_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews per review day, dropping rows whose review day is more than 30 days before
+    the latest review day delivered strictly earlier (the batch form of the stream job)."""
+    kept = flag_late(read_reviews(spark, root)).where(~F.col("late"))
+    return finish_daily(daily_partials(kept))
