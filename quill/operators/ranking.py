@@ -20,6 +20,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BUCKET = "_bucket"
 # Target number of distinct ordering values per bucket, and a bound on the number of
@@ -43,15 +44,40 @@ def _bucket_expr(value: Column, boundaries: list) -> Column:
     return build(0, len(boundaries))
 
 
+GRID = 1024
+QUANTILE_ACCURACY = 20_000
+
+
 def range_boundaries(df: DataFrame, col: str, n_values: int | None = None,
                      rows_per_bucket: int | None = None,
                      max_buckets: int | None = None, seed: int = 17) -> list:
-    """Sorted bucket boundaries for ``col`` from a bounded random sample.
+    """Sorted bucket boundaries for ``col`` so each bucket holds about
+    ``rows_per_bucket`` values; empty when one bucket suffices.
 
-    Only the sample reaches the driver: at most ``max_buckets * SAMPLES_PER_BUCKET`` values.
+    Numeric and temporal columns get the row count and approximate quantiles from one
+    aggregation pass; other types (strings) are counted and then sampled.  Only the
+    boundaries (at most ``max_buckets``) reach the driver.
     """
     rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     max_buckets = max_buckets or MAX_BUCKETS
+    dtype = df.schema[col].dataType
+    if isinstance(dtype, (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)) \
+            and n_values is None:
+        grid = min(GRID, max_buckets)
+        probs = [i / grid for i in range(1, grid)]
+        row = df.agg(F.count(F.col(col)).alias("n"),
+                     F.percentile_approx(F.col(col), probs, QUANTILE_ACCURACY).alias("q")).first()
+        n_values = row["n"]
+        n_buckets = int(min(grid, max(1, math.ceil(n_values / rows_per_bucket))))
+        if n_buckets <= 1 or not row["q"]:
+            return []
+        qs = row["q"]
+        cuts = []
+        for i in range(1, n_buckets):
+            v = qs[min(len(qs) - 1, int(i * len(qs) / n_buckets))]
+            if not cuts or v > cuts[-1]:
+                cuts.append(v)
+        return cuts
     if n_values is None:
         n_values = df.count()
     n_buckets = int(min(max_buckets, max(1, math.ceil(n_values / rows_per_bucket))))
@@ -103,6 +129,8 @@ def running_totals(df: DataFrame, order_cols: list[str], group_cols: list[str] |
     sums = ["w", *extra]
 
     boundaries = range_boundaries(agg, first)
+    if not boundaries:
+        return _single_bucket(agg, order_cols, group_cols, sums)
     agg = agg.withColumn(BUCKET, _bucket_expr(F.col(first), boundaries))
 
     totals = agg.groupBy(*group_cols, BUCKET).agg(
@@ -131,6 +159,22 @@ def running_totals(df: DataFrame, order_cols: list[str], group_cols: list[str] |
     return out.drop(*helper)
 
 
+def _single_bucket(agg: DataFrame, order_cols: list[str], group_cols: list[str],
+                   sums: list[str]) -> DataFrame:
+    """All values of a group fit one bucket (at most ``ROWS_PER_BUCKET``): one window."""
+    grp = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
+    within = grp.orderBy(*order_cols)
+    prior = within.rowsBetween(Window.unboundedPreceding, -1)
+    out = agg.withColumns({
+        "d_before": F.row_number().over(within) - F.lit(1),
+        "d_group": F.count(F.lit(1)).over(grp),
+        **{f"{c}_before": F.coalesce(F.sum(c).over(prior), F.lit(0)) for c in sums},
+        **{f"{c}_group": F.sum(c).over(grp) for c in sums},
+    })
+    return (out.withColumn("w_after", F.col("w_group") - F.col("w_before") - F.col("w"))
+            .withColumn("d_after", F.col("d_group") - F.col("d_before") - F.lit(1)))
+
+
 def dense_codes(df: DataFrame, col: str, group_cols: list[str] | None = None,
                 code_col: str = "code") -> DataFrame:
     """Zero-based rank of each distinct non-NULL value among the sorted distinct values."""
@@ -149,6 +193,9 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str) -> DataFra
     per_value = df.where(F.col(order_col).isNotNull()).groupBy(order_col).agg(
         F.max(value_col).alias("_vmax"))
     boundaries = range_boundaries(per_value, order_col)
+    if not boundaries:
+        prior = Window.partitionBy(F.lit(0)).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+        return per_value.select(order_col, F.max("_vmax").over(prior).alias("max_before"))
     keyed = per_value.withColumn(BUCKET, _bucket_expr(F.col(order_col), boundaries))
     buckets = keyed.groupBy(BUCKET).agg(F.max("_vmax").alias("_bmax"))
     prior_buckets = Window.partitionBy(F.lit(0)).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)

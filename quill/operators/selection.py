@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,9 +64,16 @@ def knn_mutual_information(long: DataFrame, key: str = "key", feature: str = "fe
     class_n = pts.groupBy("feature", "label").agg(F.count(F.lit(1)).alias("nc"))
     pts = pts.join(class_n, on=["feature", "label"]).where(F.col("nc") > 1) \
         .withColumn("kk", F.least(F.lit(k).cast("bigint"), F.col("nc") - F.lit(1)))
+    # Stages reused by several later steps are persisted once (and released below).
+    held = []
 
-    ranked = running_totals(pts, ["value", "key"], ["feature", "label"], unique=True) \
-        .select("feature", "label", "key", "value", "nc", "kk", F.col("d_before").alias("pos"))
+    def hold(df: DataFrame) -> DataFrame:
+        held.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return held[-1]
+
+    pts = hold(pts)
+    ranked = hold(running_totals(pts, ["value", "key"], ["feature", "label"], unique=True)
+                  .select("feature", "label", "key", "value", "nc", "kk", F.col("d_before").alias("pos")))
 
     offsets = F.array(*[F.lit(j) for j in range(-k, k + 1) if j != 0])
     probes = ranked.select("feature", "label", "key", "value", "nc", "kk", "pos",
@@ -76,7 +84,7 @@ def knn_mutual_information(long: DataFrame, key: str = "key", feature: str = "fe
     dists = probes.join(neighbours, on=["feature", "label", "target"], how="inner") \
         .groupBy("feature", "label", "key", "value", "nc", "kk") \
         .agg(F.array_sort(F.collect_list(F.abs(F.col("nvalue") - F.col("value")))).alias("ds"))
-    radius = dists.withColumn("d", F.element_at("ds", F.col("kk").cast("int"))).drop("ds")
+    radius = hold(dists.withColumn("d", F.element_at("ds", F.col("kk").cast("int"))).drop("ds"))
 
     # Count data points below each query value: flag 0 sorts a query before equal data
     # (strictly-below count), flag 2 after it (at-or-below count).
@@ -102,7 +110,11 @@ def knn_mutual_information(long: DataFrame, key: str = "key", feature: str = "fe
         F.avg(digamma(F.col("nc"))).alias("psi_nc"),
         F.avg(digamma(F.col("m"))).alias("psi_m"))
     mi = digamma(F.col("n")) + F.col("psi_k") - F.col("psi_nc") - F.col("psi_m")
-    return per_feature.select("feature", F.greatest(mi, F.lit(0.0)).alias("mutual_information"))
+    # One row per feature: materialise it, then release the persisted stages.
+    rows = per_feature.select("feature", F.greatest(mi, F.lit(0.0)).alias("mutual_information")).collect()
+    for df in held:
+        df.unpersist()
+    return long.sparkSession.createDataFrame(rows, "feature string, mutual_information double")
 
 
 def chi_square_scores(long: DataFrame, feature: str = "feature", value: str = "value",
