@@ -38,13 +38,13 @@ def _unit(seed: int, salt: int) -> "F.Column":
 def scaled_with_jitter(pts: DataFrame, seed: int) -> DataFrame:
     """Scale each feature by its (population) deviation and add a repeatable Gaussian
     jitter of 1e-10 * max(1, mean |x|), which breaks ties between equal values."""
-    stats = pts.groupBy("feature").agg(F.stddev_pop("value").alias("_sd"))
-    scaled = pts.join(stats, on="feature").withColumn(
-        "value", F.col("value") / F.when(F.col("_sd") > 0, F.col("_sd")).otherwise(F.lit(1.0))).drop("_sd")
-    size = scaled.groupBy("feature").agg(F.avg(F.abs("value")).alias("_m"))
+    sd = F.stddev_pop("value")
+    scale = F.when(sd > 0, sd).otherwise(F.lit(1.0))
+    stats = pts.groupBy("feature").agg(scale.alias("_sd"), (F.avg(F.abs("value")) / scale).alias("_m"))
     gauss = F.sqrt(F.lit(-2.0) * F.log(_unit(seed, 1))) * F.cos(F.lit(2 * math.pi) * _unit(seed, 2))
-    return scaled.join(size, on="feature").withColumn(
-        "value", F.col("value") + F.lit(1e-10) * F.greatest(F.lit(1.0), F.col("_m")) * gauss).drop("_m")
+    jitter = F.lit(1e-10) * F.greatest(F.lit(1.0), F.col("_m")) * gauss
+    return pts.join(stats, on="feature").withColumn(
+        "value", F.col("value") / F.col("_sd") + jitter).drop("_sd", "_m")
 
 
 def knn_mutual_information(long: DataFrame, key: str = "key", feature: str = "feature",

@@ -14,6 +14,8 @@ coefficients and metrics reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -152,9 +154,16 @@ def fixed_weights(df: DataFrame, weights: dict[float, float], label: str = LABEL
 
 
 class persisted:
-    """Context manager that persists a DataFrame for an iterative fit."""
+    """Context manager holding the input of an iterative fit.
+
+    With ``spread`` the rows are first hash-partitioned by key across the default
+    parallelism: a small input file arrives as one partition, and a forest's many
+    passes would otherwise run in a single task.
+    """
 
-    def __init__(self, df: DataFrame):
+    def __init__(self, df: DataFrame, key: str = KEY, spread: bool = False):
+        if spread:
+            df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
         self.df = df
 
     def __enter__(self) -> DataFrame:
@@ -350,35 +359,44 @@ def all_features_model(spark: SparkSession, root: str) -> DataFrame:
 def fit_forest(train: DataFrame, depth: int, seed: int, trees: int = 100):
     return RandomForestClassifier(featuresCol=FEATURES, labelCol="y", numTrees=trees, maxDepth=depth,
                                   impurity="gini", featureSubsetStrategy="sqrt", bootstrap=True,
-                                  subsamplingRate=1.0, seed=seed, maxMemoryInMB=1024,
-                                  maxBins=32).fit(train)
+                                  subsamplingRate=1.0, seed=seed, maxBins=32,
+                                  cacheNodeIds=True).fit(train)
 
 
-def forest_comparison(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+def forest_comparison(spark: SparkSession, root: str, seed: int = 7, concurrency: int = 4) -> DataFrame:
     """Forests of depth 8 and 10 on the all-attributes table: hold-out hard-label AUC
-    and accuracy per stratified fold."""
+    and accuracy per stratified fold.
+
+    The seven fits are independent Spark jobs; they are submitted from a small thread
+    pool (as ``CrossValidator(parallelism=...)`` does) so their passes share the cluster.
+    """
     rows = all_feature_rows(read_credit(spark, root))
     table = all_attribute_features(rows, fill_on_train=False)
     edges = histogram_edges(rows, LABEL)
     binned = table.df.withColumn("bin", digitize(F.col(LABEL), edges))
     # Index the bins for the classifier: the greatest bin is the positive class.
-    top = float(len(edges))
-    labelled = binned.withColumn("y", (F.col("bin") == F.lit(int(top))).cast("double"))
+    labelled = binned.withColumn("y", (F.col("bin") == F.lit(len(edges))).cast("double"))
     assembled = table.assembled(labelled).select(KEY, LABEL, "y", FEATURES)
-    out = []
     holdout = split.exact_split(assembled, KEY, 0.2, 0)
-    with persisted(holdout.where(F.col("split") == "train")) as train:
-        model = fit_forest(train, 8, seed)
-    scored = model.transform(holdout.where(F.col("split") == "test"))
-    auc = scored.agg(metrics.hard_label_auc(scored, "y", "prediction").alias("a")).first()["a"]
-    out.append(("holdout_hard_auc", 8, 0, auc))
-    folds = split.stratified_folds(assembled, KEY, LABEL, 3).persist(StorageLevel.MEMORY_AND_DISK)
-    for depth in (8, 10):
-        for fold in range(3):
-            with persisted(folds.where(F.col("fold") != fold)) as train:
-                model = fit_forest(train, depth, seed)
-            pred = model.transform(folds.where(F.col("fold") == fold))
-            acc = pred.agg(metrics.accuracy("y", "prediction").alias("a")).first()["a"]
-            out.append(("cv_accuracy", depth, fold + 1, acc))
-    folds.unpersist()
+    folds = split.stratified_folds(assembled, KEY, LABEL, 3)
+    parallelism = spark.sparkContext.defaultParallelism
+    data = holdout.join(folds.select(KEY, "fold"), KEY).repartition(parallelism, KEY) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+
+    def holdout_auc() -> tuple:
+        model = fit_forest(data.where(F.col("split") == "train"), 8, seed)
+        scored = model.transform(data.where(F.col("split") == "test"))
+        auc = scored.agg(metrics.hard_label_auc(scored, "y", "prediction").alias("a")).first()["a"]
+        return ("holdout_hard_auc", 8, 0, auc)
+
+    def fold_accuracy(depth: int, fold: int) -> tuple:
+        model = fit_forest(data.where(F.col("fold") != fold), depth, seed)
+        pred = model.transform(data.where(F.col("fold") == fold))
+        return ("cv_accuracy", depth, fold + 1, pred.agg(metrics.accuracy("y", "prediction")).first()[0])
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        futures = [pool.submit(holdout_auc)] + [pool.submit(fold_accuracy, d, f)
+                                                for d in (8, 10) for f in range(3)]
+        out = [f.result() for f in futures]
+    data.unpersist()
     return spark.createDataFrame(out, "metric string, max_depth int, fold int, value double")

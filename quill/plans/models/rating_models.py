@@ -29,6 +29,12 @@ def rating_examples(spark: SparkSession, root: str) -> DataFrame:
         label.alias("overall"), (F.col("example_id") % F.lit(4) == F.lit(0)).alias("is_test"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-partition training rows by key over the default parallelism, so every pass
+    of the tree learner runs in parallel even when the input is one small file."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, "example_id")
+
+
 def fit_tree(train: DataFrame, depth: int, seed: int = 42):
     return DecisionTreeRegressor(featuresCol="features", labelCol="overall", maxDepth=depth,
                                  impurity="variance", maxBins=32, seed=seed).fit(train)
@@ -37,7 +43,7 @@ def fit_tree(train: DataFrame, depth: int, seed: int = 42):
 def rating_tree(spark: SparkSession, root: str, depth: int = 5) -> DataFrame:
     """Depth-limited regression tree: test RMSE against the mean-rating baseline."""
     rows = rating_examples(spark, root)
-    train = rows.where(~F.col("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread(rows.where(~F.col("is_test"))).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_tree(train, depth)
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("overall").alias("mean")).first()
     train.unpersist()
@@ -55,8 +61,8 @@ def rating_tree_tuning(spark: SparkSession, root: str, depths: list[int] | None
     depths = depths or DEPTHS
     rows = rating_examples(spark, root)
     train = split.hash_split(rows.where(~F.col("is_test")), "example_id", fit_share, seed, "is_fit")
-    fit = train.where(F.col("is_fit")).persist(StorageLevel.MEMORY_AND_DISK)
-    valid = train.where(~F.col("is_fit")).persist(StorageLevel.MEMORY_AND_DISK)
+    fit = spread(train.where(F.col("is_fit"))).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = spread(train.where(~F.col("is_fit"))).persist(StorageLevel.MEMORY_AND_DISK)
     models, errors = {}, {}
     for d in depths:
         models[d] = fit_tree(fit, d)
