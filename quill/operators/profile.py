@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quill.operators.ranking import running_totals
+
 DESCRIBE_STATS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 
 
@@ -33,6 +35,31 @@ def _long_form(one_row: DataFrame, columns: list[str], stats: list[str], names:
     return one_row.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
+def exact_quantiles(long: DataFrame, group: str | list[str], value: str, probs: list[float]) -> DataFrame:
+    """Exact quantiles with linear interpolation at position ``(n - 1) * q``, per group.
+
+    No aggregation buffer holds a group's values: values are counted, the counts turned
+    into rank ranges by the distributed running totals, and the two values around each
+    target rank picked out with column predicates.  Group columns must not be NULL.
+    Output: the group columns plus ``q0, q1, ...`` in the order of ``probs``.
+    """
+    groups = [group] if isinstance(group, str) else list(group)
+    counts = long.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("c"))
+    rt = running_totals(counts, [value], groups, weight=F.col("c"), unique=True)
+    aggs = []
+    for i, q in enumerate(probs):
+        pos = (F.col("w_group") - F.lit(1)) * F.lit(float(q))
+        lo, hi = F.floor(pos), F.ceil(pos)
+        start, end = F.col("w_before"), F.col("w_before") + F.col("w")
+        aggs += [F.max(F.when((start <= lo) & (lo < end), F.col(value))).alias(f"_lo{i}"),
+                 F.max(F.when((start <= hi) & (hi < end), F.col(value))).alias(f"_hi{i}"),
+                 F.max(pos - lo).alias(f"_f{i}")]
+    picked = rt.groupBy(*groups).agg(*aggs)
+    return picked.select(*groups, *[
+        (F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q{i}")
+        for i in range(len(probs))])
+
+
 def describe(df: DataFrame, columns: list[str], exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max for each column, one row per
     column.  Exact quartiles interpolate linearly at position (n - 1) * q; the approximate
@@ -40,19 +67,26 @@ def describe(df: DataFrame, columns: list[str], exact: bool = True, accuracy: in
     aggs = []
     for c in columns:
         v = F.col(c).cast("double")
-        if exact:
-            qs = F.percentile(v, [0.25, 0.5, 0.75])
-        else:
-            qs = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
         aggs += [F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
                  F.stddev_samp(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"),
-                 qs.alias(f"{c}__qs"), F.max(v).alias(f"{c}__max")]
+                 F.max(v).alias(f"{c}__max")]
+        if not exact:
+            aggs.append(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"{c}__qs"))
     one = df.agg(*aggs)
-    for c in columns:
-        q = F.col(f"{c}__qs")
-        one = one.withColumns({f"{c}__q25": F.get(q, 0), f"{c}__q50": F.get(q, 1),
-                               f"{c}__q75": F.get(q, 2)})
-    return _long_form(one, columns, DESCRIBE_STATS, {})
+    if not exact:
+        for c in columns:
+            q = F.col(f"{c}__qs")
+            one = one.withColumns({f"{c}__q25": F.get(q, 0), f"{c}__q50": F.get(q, 1),
+                                   f"{c}__q75": F.get(q, 2)})
+        return _long_form(one, columns, DESCRIBE_STATS, {})
+    moments = _long_form(one, columns, ["count", "mean", "std", "min", "max"], {})
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns
+    ])).alias("r")).select("r.*")
+    qs = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75]).select(
+        "column_name", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"))
+    joined = moments.join(qs, on="column_name", how="left")
+    return joined.select("column_name", *DESCRIBE_STATS)
 
 
 def null_profile(df: DataFrame) -> DataFrame:

@@ -168,3 +168,17 @@ def test_chi_square_scores_brute_force(spark):
             chi2 += (obs - exp) ** 2 / exp
         assert got[f][0] == pytest.approx(chi2)
         assert got[f][1] == pytest.approx(math.erfc(math.sqrt(chi2 / 2)))
+
+
+def test_exact_quantiles_match_numpy(spark, many_buckets):
+    from quill.operators.profile import exact_quantiles
+    rnd = random.Random(21)
+    # Made-up grouped values with ties, a hot value, NULLs and a one-value group.
+    rows = [(g, rnd.choice([None, float(rnd.randint(0, 20)), rnd.random() * 50])) for g in ("a", "b") for _ in range(150)]
+    rows += [("a", 7.0)] * 40 + [("c", 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: (r["q0"], r["q1"], r["q2"]) for r in exact_quantiles(df, "g", "v", [0.25, 0.5, 0.9]).collect()}
+    for g in ("a", "b", "c"):
+        vals = np.array([v for gg, v in rows if gg == g and v is not None])
+        expect = np.quantile(vals, [0.25, 0.5, 0.9])
+        assert got[g] == pytest.approx(tuple(expect))
