@@ -205,6 +205,21 @@ def score_deciles_approx(spark: SparkSession, root: str) -> DataFrame:
         (F.col("pos") + F.lit(1)).cast("int").alias("decile"), F.col("score").cast("double"))
 
 
+def default_rate_by_score_band(spark: SparkSession, root: str) -> DataFrame:
+    """Default rate per score band, the bands cut at the approximate score deciles
+    (band 1 up to the first decile, band 10 above the ninth); missing scores form a NULL band."""
+    credit = read_credit(spark, root)
+    score = missing_as_null(F.col("vantage3_score"))
+    cuts = credit.agg(F.percentile_approx(score, [i / 10 for i in range(1, 10)], SCORE_ACCURACY)).first()[0] or []
+    band = F.lit(1)
+    for c in cuts:
+        band = band + (score > F.lit(float(c))).cast("int")
+    band = F.when(score.isNotNull(), band)
+    g = credit.groupBy(band.alias("score_band")).agg(
+        F.min(score).alias("min_score"), F.max(score).alias("max_score"), *_rate_aggs())
+    return _with_rate(g)
+
+
 # ---------------------------------------------------------------------------------
 # splits, folds and label bins
 # ---------------------------------------------------------------------------------

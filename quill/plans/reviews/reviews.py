@@ -256,3 +256,12 @@ def daily_review_counts(spark: SparkSession, root: str) -> DataFrame:
     the latest review day delivered strictly earlier (the batch form of the stream job)."""
     kept = flag_late(read_reviews(spark, root)).where(~F.col("late"))
     return finish_daily(daily_partials(kept))
+
+
+def product_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Review count and mean rating per product and review year, to spot products whose
+    ratings drift over time (NULL years form their own rows)."""
+    reviews = read_reviews(spark, root)
+    r = rv.rating(F.col("overall"))
+    return reviews.groupBy("asin", rv.review_year(F.col("reviewTime")).alias("review_year")).agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.count(r).alias("n_rated"), F.avg(r).alias("mean_rating"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 PACKAGES = ["quill.plans.catalog", "quill.plans.reviews", "quill.plans.credit",
-            "quill.plans.models", "quill.plans.text"]
+            "quill.plans.models", "quill.plans.text", "quill.streaming"]
 
 
 def reference_sql(name: str) -> str | None:

@@ -38,11 +38,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+class NoSharedFolder(RuntimeError):
+    """Raised on a cluster whose session names no ``spark.checkpoint.dir``."""
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the setting is absent (a local run), a fresh folder under the system temp
-    directory is created and registered, so ``DataFrame.checkpoint`` works.
+    On a cluster the setting must be present: scratch tables and streaming state have to
+    live where every executor (and a restarted driver) can reach them.  Only a local
+    session without the setting gets a fresh folder under the system temp directory.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -50,6 +55,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured
+    if not sc.master.startswith("local"):
+        raise NoSharedFolder("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="quill-ckpt-")
     sc.setCheckpointDir(local)
     return local

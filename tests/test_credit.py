@@ -60,3 +60,14 @@ def test_folds_survive_repartitioning(spark):
     b = split.stratified_folds(C.all_feature_rows(credit).select("snapshot_id", "bad"),
                                "snapshot_id", "bad", 3).select("snapshot_id", "bad", "fold")
     assert a.exceptAll(b).count() == 0
+
+
+def test_score_bands_partition_the_book(spark):
+    root = data_root("sf0.01")
+    bands = C.default_rate_by_score_band(spark, root).collect()
+    n = spark.read.parquet(f"{root}/credit_snapshots.parquet").count()
+    assert sum(r["n_snapshots"] for r in bands) == n
+    scored = sorted((r for r in bands if r["score_band"] is not None), key=lambda r: r["score_band"])
+    assert [r["score_band"] for r in scored] == list(range(1, len(scored) + 1))
+    for a, b in zip(scored, scored[1:]):
+        assert a["max_score"] <= b["min_score"]
