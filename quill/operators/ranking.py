@@ -101,7 +101,8 @@ def range_boundaries(df: DataFrame, col: str, n_values: int | None = None,
 
 def running_totals(df: DataFrame, order_cols: list[str], group_cols: list[str] | None = None,
                    weight: Column | None = None, unique: bool = False,
-                   extra_sums: list[str] | None = None) -> DataFrame:
+                   extra_sums: list[str] | None = None,
+                   max_group_rows: int | None = None) -> DataFrame:
     """For each distinct ``(group, order values)``: its weight and the weights of the
     same group's rows strictly before and strictly after it in ascending order.
 
@@ -114,7 +115,9 @@ def running_totals(df: DataFrame, order_cols: list[str], group_cols: list[str] |
     the input is not aggregated and all of its columns are carried through (``w`` = 1
     unless ``weight`` is given).  ``extra_sums`` names further numeric columns of such an
     input whose sums strictly before each row are returned as ``<name>_before`` and whose
-    group totals are returned as ``<name>_group``.
+    group totals are returned as ``<name>_group``.  A caller that knows the largest
+    group's row count passes it as ``max_group_rows``; when one bucket suffices the
+    planning pass is skipped.
     """
     group_cols = list(group_cols or [])
     extra = list(extra_sums or [])
@@ -128,6 +131,8 @@ def running_totals(df: DataFrame, order_cols: list[str], group_cols: list[str] |
             w.alias("w"), *[F.sum(c).alias(c) for c in extra])
     sums = ["w", *extra]
 
+    if max_group_rows is not None and max_group_rows <= ROWS_PER_BUCKET:
+        return _single_bucket(agg, order_cols, group_cols, sums)
     boundaries = range_boundaries(agg, first)
     if not boundaries:
         return _single_bucket(agg, order_cols, group_cols, sums)

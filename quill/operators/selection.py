@@ -22,10 +22,12 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from quill.functions.special import chi2_sf_value, digamma
+from quill.operators import ranking
 from quill.operators.ranking import dense_codes, running_totals
 
 
@@ -61,8 +63,17 @@ def knn_mutual_information(long: DataFrame, key: str = "key", feature: str = "fe
         .where(F.col("value").isNotNull() & F.col("label").isNotNull())
     if jitter_seed is not None:
         pts = scaled_with_jitter(pts, jitter_seed)
-    class_n = pts.groupBy("feature", "label").agg(F.count(F.lit(1)).alias("nc"))
-    pts = pts.join(class_n, on=["feature", "label"]).where(F.col("nc") > 1) \
+    # One row per (feature, class): bounded by features x classes.
+    class_rows = pts.groupBy("feature", "label").agg(F.count(F.lit(1)).alias("nc")).collect()
+    class_n = long.sparkSession.createDataFrame(
+        [(r["feature"], r["label"], r["nc"]) for r in class_rows],
+        StructType([pts.schema["feature"], pts.schema["label"], StructField("nc", LongType())]))
+    largest_class = max((r["nc"] for r in class_rows), default=0)
+    per_feature_n: dict = {}
+    for r in class_rows:
+        per_feature_n[r["feature"]] = per_feature_n.get(r["feature"], 0) + r["nc"]
+    largest_feature = max(per_feature_n.values(), default=0)
+    pts = pts.join(F.broadcast(class_n), on=["feature", "label"]).where(F.col("nc") > 1) \
         .withColumn("kk", F.least(F.lit(k).cast("bigint"), F.col("nc") - F.lit(1)))
     # Stages reused by several later steps are persisted once (and released below).
     held = []
@@ -72,19 +83,28 @@ def knn_mutual_information(long: DataFrame, key: str = "key", feature: str = "fe
         return held[-1]
 
     pts = hold(pts)
-    ranked = hold(running_totals(pts, ["value", "key"], ["feature", "label"], unique=True)
-                  .select("feature", "label", "key", "value", "nc", "kk", F.col("d_before").alias("pos")))
-
-    offsets = F.array(*[F.lit(j) for j in range(-k, k + 1) if j != 0])
-    probes = ranked.select("feature", "label", "key", "value", "nc", "kk", "pos",
-                           F.explode(offsets).alias("j")) \
-        .select("feature", "label", "key", "value", "nc", "kk", (F.col("pos") + F.col("j")).alias("target"))
-    neighbours = ranked.select("feature", "label", F.col("pos").alias("target"),
-                               F.col("value").alias("nvalue"))
-    dists = probes.join(neighbours, on=["feature", "label", "target"], how="inner") \
-        .groupBy("feature", "label", "key", "value", "nc", "kk") \
-        .agg(F.array_sort(F.collect_list(F.abs(F.col("nvalue") - F.col("value")))).alias("ds"))
-    radius = hold(dists.withColumn("d", F.element_at("ds", F.col("kk").cast("int"))).drop("ds"))
+    if largest_class <= ranking.ROWS_PER_BUCKET:
+        # Every class of a feature fits one window partition: the k nearest same-class
+        # neighbours are among the k values on either side in sorted order.
+        w = Window.partitionBy("feature", "label").orderBy("value", "key")
+        near = [F.abs(F.lag("value", j).over(w) - F.col("value")) for j in range(1, k + 1)]
+        near += [F.abs(F.lead("value", j).over(w) - F.col("value")) for j in range(1, k + 1)]
+        ds = F.array_sort(F.filter(F.array(*near), lambda x: x.isNotNull()))
+        radius = hold(pts.select("feature", "label", "key", "value", "nc", "kk", ds.alias("ds"))
+                      .withColumn("d", F.element_at("ds", F.col("kk").cast("int"))).drop("ds"))
+    else:
+        ranked = hold(running_totals(pts, ["value", "key"], ["feature", "label"], unique=True)
+                      .select("feature", "label", "key", "value", "nc", "kk", F.col("d_before").alias("pos")))
+        offsets = F.array(*[F.lit(j) for j in range(-k, k + 1) if j != 0])
+        probes = ranked.select("feature", "label", "key", "value", "nc", "kk", "pos",
+                               F.explode(offsets).alias("j")) \
+            .select("feature", "label", "key", "value", "nc", "kk", (F.col("pos") + F.col("j")).alias("target"))
+        neighbours = ranked.select("feature", "label", F.col("pos").alias("target"),
+                                   F.col("value").alias("nvalue"))
+        dists = probes.join(neighbours, on=["feature", "label", "target"], how="inner") \
+            .groupBy("feature", "label", "key", "value", "nc", "kk") \
+            .agg(F.array_sort(F.collect_list(F.abs(F.col("nvalue") - F.col("value")))).alias("ds"))
+        radius = hold(dists.withColumn("d", F.element_at("ds", F.col("kk").cast("int"))).drop("ds"))
 
     # Count data points below each query value: flag 0 sorts a query before equal data
     # (strictly-below count), flag 2 after it (at-or-below count).
@@ -98,7 +118,8 @@ def knn_mutual_information(long: DataFrame, key: str = "key", feature: str = "fe
                          F.when(positive, F.lit(2)).otherwise(F.lit(0)).alias("flag"), "key",
                          F.lit(2).alias("q"), F.lit(0).cast("bigint").alias("wt"))
     counted = running_totals(data.unionByName(q_hi).unionByName(q_lo), ["value", "flag", "key"],
-                             ["feature"], weight=F.col("wt"), unique=True)
+                             ["feature"], weight=F.col("wt"), unique=True,
+                             max_group_rows=3 * largest_feature)
     queries = counted.where(F.col("q") > 0).groupBy("feature", "key").agg(
         F.abs(F.sum(F.when(F.col("q") == 1, F.col("w_before")))
               - F.sum(F.when(F.col("q") == 2, F.col("w_before")))).alias("m"))

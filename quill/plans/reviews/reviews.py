@@ -20,7 +20,6 @@ from quill.sources.tables import REVIEW_SCHEMA, read_reviews
 
 REVIEW_COLUMNS = [f.name for f in REVIEW_SCHEMA.fields]
 PROFILE_COLUMNS = ["number_products_rated", "avg_ratings", "reviewing_since", "helpful_votes", "total_votes"]
-DESCRIBE_LABELS = {"q25": "25%", "q50": "50%", "q75": "75%"}
 LATE_AFTER_SECONDS = 30 * 86400
 LATE_AFTER_DAYS = 30
 

@@ -7,7 +7,6 @@ shared folder used to cut long lineages.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,7 +65,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
-
-
-def env_flag(name: str, default: str = "") -> str:
-    return os.environ.get(name, default)

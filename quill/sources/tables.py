@@ -76,10 +76,6 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _strip_nullability(dt: T.DataType) -> str:
-    return dt.simpleString()
-
-
 def check_schema(df: DataFrame, expected: T.StructType) -> DataFrame:
     """Fail when a column of ``expected`` is missing or has a different type."""
     actual = {f.name: f.dataType for f in df.schema.fields}
@@ -87,7 +83,7 @@ def check_schema(df: DataFrame, expected: T.StructType) -> DataFrame:
     for field in expected.fields:
         if field.name not in actual:
             problems.append(f"missing column {field.name}")
-        elif _strip_nullability(actual[field.name]) != _strip_nullability(field.dataType):
+        elif actual[field.name].simpleString() != field.dataType.simpleString():
             problems.append(
                 f"column {field.name} is {actual[field.name].simpleString()}, "
                 f"expected {field.dataType.simpleString()}")

@@ -54,16 +54,15 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
-    def _committed(self) -> list[int]:
+    def latest_version(self, below: int | None = None) -> int | None:
+        """Newest committed version (older than ``below`` when given)."""
         try:
             marks = self.spark.read.parquet(f"{self.path}/_commits")
         except AnalysisException:
-            return []
-        return sorted({r[0] for r in marks.select("batch_id").collect()})
-
-    def latest_version(self, below: int | None = None) -> int | None:
-        versions = [v for v in self._committed() if below is None or v < below]
-        return versions[-1] if versions else None
+            return None
+        if below is not None:
+            marks = marks.where(F.col("batch_id") < F.lit(below))
+        return marks.agg(F.max("batch_id")).first()[0]
 
     def read(self, version: int | None) -> DataFrame | None:
         if version is None:

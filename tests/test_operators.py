@@ -127,7 +127,10 @@ def _knn_mi_brute(x, y, k=3):
     return max(0.0, psi(n) + np.mean(terms_k) - np.mean(terms_nc) - np.mean(terms_m))
 
 
-def test_knn_mutual_information_brute_force(spark, many_buckets):
+@pytest.mark.parametrize("bucket_rows", [7, 500_000])
+def test_knn_mutual_information_brute_force(spark, monkeypatch, bucket_rows):
+    # Small buckets take the ranked neighbour-join path, large ones the window path.
+    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", bucket_rows)
     rnd = random.Random(3)
     rows = []
     for key in range(150):
