@@ -20,7 +20,7 @@ from quill.sources.tables import missing_as_null, read_rating_vectors
 DEPTHS = [5, 7, 9, 12]
 
 
-def rating_examples(spark: SparkSession, root: str) -> DataFrame:
+def _rating_examples(spark: SparkSession, root: str) -> DataFrame:
     """Labelled examples with an ML feature vector and the test flag."""
     rows = read_rating_vectors(spark, root)
     label = missing_as_null(F.col("overall"))
@@ -42,7 +42,7 @@ def fit_tree(train: DataFrame, depth: int, seed: int = 42):
 
 def rating_tree(spark: SparkSession, root: str, depth: int = 5) -> DataFrame:
     """Depth-limited regression tree: test RMSE against the mean-rating baseline."""
-    rows = rating_examples(spark, root)
+    rows = _rating_examples(spark, root)
     train = spread(rows.where(~F.col("is_test"))).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_tree(train, depth)
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("overall").alias("mean")).first()
@@ -59,7 +59,7 @@ def rating_tree_tuning(spark: SparkSession, root: str, depths: list[int] | None
     """Validation RMSE per depth, the chosen depth (lowest error, ties to the smaller
     depth) and the chosen tree's test RMSE."""
     depths = depths or DEPTHS
-    rows = rating_examples(spark, root)
+    rows = _rating_examples(spark, root)
     train = split.hash_split(rows.where(~F.col("is_test")), "example_id", fit_share, seed, "is_fit")
     fit = spread(train.where(F.col("is_fit"))).persist(StorageLevel.MEMORY_AND_DISK)
     valid = spread(train.where(~F.col("is_fit"))).persist(StorageLevel.MEMORY_AND_DISK)

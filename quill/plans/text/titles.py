@@ -163,7 +163,7 @@ def title_vectors(spark: SparkSession, root: str, min_count: int = MIN_COUNT,
 PCA_COMPONENTS = 15
 
 
-def category_rows(spark: SparkSession, root: str) -> DataFrame:
+def _category_rows(spark: SparkSession, root: str) -> DataFrame:
     return flatten(read_products(spark, root)).where(F.col("category").isNotNull())
 
 
@@ -181,7 +181,7 @@ def one_hot_rows(rows: DataFrame, index: DataFrame) -> tuple[DataFrame, int]:
 
 def category_one_hot_mean(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Each category's index, row count and share (its element of the mean one-hot vector)."""
-    rows = category_rows(spark, root)
+    rows = _category_rows(spark, root)
     index = category_index_table(rows)
     total = rows.count()
     result = index.select("category", "category_index", "n_rows",
@@ -199,7 +199,7 @@ def category_pca(spark: SparkSession, root: str, k: int = PCA_COMPONENTS,
                  output: str | None = None) -> DataFrame:
     """Leading principal components of the one-hot category vectors: variance share and
     absolute mean (uncentred) projection of each."""
-    rows = category_rows(spark, root)
+    rows = _category_rows(spark, root)
     index = category_index_table(rows)
     encoded, n_levels = one_hot_rows(rows, index)
     kk = min(k, n_levels)
