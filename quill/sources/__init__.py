@@ -11,6 +11,7 @@ from quill.sources.tables import (
     read_products,
     read_rating_vectors,
     read_reviews,
+    read_reviews_csv,
     table_path,
 )
 
@@ -25,5 +26,6 @@ __all__ = [
     "read_products",
     "read_rating_vectors",
     "read_reviews",
+    "read_reviews_csv",
     "table_path",
 ]

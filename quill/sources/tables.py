@@ -129,3 +129,25 @@ def nan_to_null(df: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(f.name))
     return df.select(*cols)
+
+
+def read_reviews_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+    """The review export as a headed CSV file (quoted fields, embedded line breaks).
+
+    The schema is explicit, so no inference pass runs.  ``multiLine`` is needed for review
+    texts that contain line breaks; it makes each file one split, so large exports should
+    arrive as many files.  ``loaded_at`` is read as text and cast to ``timestamp_ntz``.
+    ``null_value`` names the export's NULL marker; without one, an empty unquoted field
+    reads as NULL and a quoted empty field as an empty string.
+    """
+    text_schema = T.StructType([
+        T.StructField(f.name, T.StringType() if f.name == "loaded_at" else f.dataType)
+        for f in REVIEW_SCHEMA.fields])
+    reader = (spark.read.schema(text_schema)
+              .option("header", True).option("multiLine", True)
+              .option("quote", '"').option("escape", '"').option("mode", "FAILFAST"))
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    raw = reader.csv(path)
+    return raw.withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz")) \
+        .select(*[f.name for f in REVIEW_SCHEMA.fields])
