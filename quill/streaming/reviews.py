@@ -7,15 +7,15 @@ Streaming's checkpoint (source offsets and batch commits); the sinks are made
 idempotent per batch id, so a batch replayed after a stop or an executor loss rewrites
 exactly the same output:
 
-* tables are copy-on-write *versions* ``v=<batch id>``; a version becomes visible when
-  its commit marker ``_commits/batch_id=<id>`` is written, and a batch always builds on
+* the review table is merge-on-read: each batch appends only its own winners to
+  ``log/batch_id=<id>`` (``O(batch)`` work), the current table is the latest-wins
+  aggregate of the newest compacted base and the batches after it, and every
+  ``compact_every`` batches a new base ``base/v=<id>`` is written and committed;
+* small derived tables (per-product statistics) are copy-on-write versions
+  ``v=<batch id>`` that become visible with a commit marker; a batch always builds on
   the newest committed version *older* than itself;
 * per-batch outputs (daily counts, late-rule state) live in ``batch_id=<id>`` folders
   that a replay overwrites.
-
-Each upsert rewrites the table version in full (``O(table)`` per batch).  That is the
-price of upserting into plain Parquet; a table format with ``MERGE`` (Delta Lake, Iceberg)
-rewrites only touched files and is the production choice where available.
 """
 
 from __future__ import annotations
@@ -91,21 +91,59 @@ def _read_batches(spark: SparkSession, path: str, below: int | None = None) -> D
 # upsert of the review table
 # ---------------------------------------------------------------------------------
 
-def merge_reviews(stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
+COMPACT_EVERY = 8
+
+
+class ReviewLog:
+    """Merge-on-read review table: a compacted base plus per-batch winner files."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.bases = VersionedTable(spark, f"{self.path}/base")
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        latest_state(batch.select(*REVIEW_COLUMNS)).write.mode("overwrite") \
+            .parquet(f"{self.path}/log/batch_id={batch_id}")
+
+    def view(self, upto: int | None = None) -> DataFrame | None:
+        """Current rows as of batch ``upto`` (inclusive; all batches when None)."""
+        base_version = self.bases.latest_version(below=None if upto is None else upto + 1)
+        base = self.bases.read(base_version)
+        log = _read_batches(self.spark, f"{self.path}/log")
+        parts = []
+        if base is not None:
+            parts.append(base.select(*REVIEW_COLUMNS))
+        if log is not None:
+            if base_version is not None:
+                log = log.where(F.col("batch_id") > F.lit(base_version))
+            if upto is not None:
+                log = log.where(F.col("batch_id") <= F.lit(upto))
+            parts.append(log.select(*REVIEW_COLUMNS))
+        if not parts:
+            return None
+        combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return latest_state(combined)
+
+    def compact(self, batch_id: int) -> None:
+        current = self.view(upto=batch_id)
+        if current is not None:
+            self.bases.write(current, batch_id)
+
+
+def merge_reviews(stream: DataFrame, table_path: str, checkpoint: str,
+                  compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Upsert every delivery into a table with one current row per (reviewerID, asin);
     the latest delivery wins (see ``latest_state``).  Returns the current table."""
     spark = stream.sparkSession
-    table = VersionedTable(spark, table_path)
+    log = ReviewLog(spark, table_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        previous = table.read(table.latest_version(below=batch_id))
-        combined = batch.select(*REVIEW_COLUMNS)
-        if previous is not None:
-            combined = previous.unionByName(combined)
-        table.write(latest_state(combined), batch_id)
+        log.append(batch, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            log.compact(batch_id)
 
     _run(stream, upsert, checkpoint)
-    current = table.current()
+    current = log.view()
     return current if current is not None else spark.createDataFrame([], REVIEW_SCHEMA)
 
 
@@ -126,21 +164,22 @@ def stream_product_ratings(stream: DataFrame, state_path: str, checkpoint: str)
     """Rating statistics per product over the current version of every review: a
     re-sent review replaces its earlier version instead of adding to the totals.
 
-    Per batch, only the products the batch touches are recomputed (from the merged
-    review state); the other products' rows carry over unchanged.
+    Per batch, only the products the batch touches are recomputed (from the review log's
+    current rows); the other products' rows carry over unchanged.
     """
     spark = stream.sparkSession
-    reviews = VersionedTable(spark, f"{state_path}/reviews")
+    reviews = ReviewLog(spark, f"{state_path}/reviews")
     stats = VersionedTable(spark, f"{state_path}/product_ratings")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        prev_reviews = reviews.read(reviews.latest_version(below=batch_id))
+        reviews.append(batch, batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            reviews.compact(batch_id)
         prev_stats = stats.read(stats.latest_version(below=batch_id))
-        incoming = batch.select(*REVIEW_COLUMNS)
-        combined = incoming if prev_reviews is None else prev_reviews.unionByName(incoming)
-        merged = reviews.write(latest_state(combined), batch_id)
-        touched = incoming.select("asin").distinct()
-        fresh = rating_stats(merged.join(touched, on="asin", how="left_semi"))
+        touched = batch.select("asin").distinct()
+        # Only the touched products' current reviews are aggregated.
+        current = reviews.view(upto=batch_id).join(touched, on="asin", how="left_semi")
+        fresh = rating_stats(current)
         if prev_stats is not None:
             fresh = prev_stats.join(touched, on="asin", how="left_anti").unionByName(fresh)
         stats.write(fresh, batch_id)

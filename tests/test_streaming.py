@@ -34,7 +34,8 @@ def test_streams_match_batch_and_survive_restart(spark):
     assert _same(first, R.latest_state(early))
     # More deliveries arrive after a stop; the restarted query resumes from its checkpoint.
     _stage(spark, reviews.where(F.col("loaded_at") > cut), ["2013-06-01 00:00:00"], landing)
-    final = S.merge_reviews(S.review_stream(spark, landing), f"{work}/table", f"{work}/ckpt")
+    final = S.merge_reviews(S.review_stream(spark, landing), f"{work}/table", f"{work}/ckpt",
+                            compact_every=2)
     assert _same(final, R.latest_state(reviews))
 
 
