@@ -1,0 +1,43 @@
+"""Joins against one-row-per-key lookup tables that stay balanced under key skew.
+
+A popular key (a product in a tenth of all also-viewed lists, an income value shared by
+a third of the book) would put all of its rows into one task of a shuffle join.  The
+hot keys are found with one partially aggregated count of the big side; their rows
+join against a broadcast of just their lookup rows -- at most ``max_hot_keys`` rows, a
+proven bound -- and every other key takes the ordinary shuffle join, where no key holds
+more than ``hot_key_rows`` rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key with at least this many rows on the big side is handled as hot.
+HOT_KEY_ROWS = 1_000_000
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(big: DataFrame, key: str, hot_key_rows: int | None = None,
+             max_hot_keys: int = MAX_HOT_KEYS) -> list:
+    """Keys with at least ``hot_key_rows`` rows, heaviest first (at most ``max_hot_keys``)."""
+    threshold = hot_key_rows or HOT_KEY_ROWS
+    counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    rows = counts.where(F.col("_n") >= F.lit(threshold)).orderBy(F.col("_n").desc()) \
+        .limit(max_hot_keys).collect()
+    return [r[key] for r in rows]
+
+
+def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left",
+                hot_key_rows: int | None = None) -> DataFrame:
+    """``big.join(lookup, key, how)`` for a ``lookup`` with one row per key, split into a
+    broadcast join for hot keys and a shuffle join for the rest."""
+    if how not in ("left", "inner", "left_anti", "left_semi"):
+        raise ValueError(f"unsupported join type {how}")
+    hot = hot_keys(big, key, hot_key_rows)
+    if not hot:
+        return big.join(lookup, on=key, how=how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = big.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on=key, how=how)
+    cold_part = big.where(~is_hot | F.col(key).isNull()).join(lookup.where(~is_hot), on=key, how=how)
+    return hot_part.unionByName(cold_part)

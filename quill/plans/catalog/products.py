@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quill.functions import catalog as cat
 from quill.functions.reviews import rating
+from quill.operators.joins import lookup_join
 from quill.operators.profile import case_counts, exact_quantiles, summary_record
 from quill.sources.sinks import save_summary, write_table
 from quill.sources.tables import missing_as_null, read_products, read_reviews
@@ -130,7 +131,8 @@ def also_viewed_price_features(products: DataFrame) -> DataFrame:
     rows = products.withColumn(LIST, cat.related_list(F.col("related")))
     lists = rows.select(LIST).where(F.col(LIST).isNotNull()).distinct()
     edges = neighbour_edges(lists)
-    looked_up = edges.join(price_lookup(products), edges.viewed_asin == F.col("asin"), "left")
+    prices = price_lookup(products).withColumnRenamed("asin", "viewed_asin")
+    looked_up = lookup_join(edges, prices, "viewed_asin", "left")
     per_list = looked_up.groupBy(LIST).agg(
         (F.sum("price_sum") / F.sum("price_n")).alias("meanPriceAlsoViewed"))
     out = rows.join(per_list, on=LIST, how="left")
@@ -166,7 +168,7 @@ def also_viewed_edges(spark: SparkSession, root: str) -> DataFrame:
     lookup = price_lookup(products).select(
         F.col("asin").alias("viewed_asin"), F.lit(True).alias("found"),
         F.col("price_mean").alias("viewed_price"))
-    return edges.join(lookup, on="viewed_asin", how="left").select(
+    return lookup_join(edges, lookup, "viewed_asin", "left").select(
         "asin", F.col("position").cast("int"), "viewed_asin",
         F.coalesce(F.col("found"), F.lit(False)).alias("found"), "viewed_price")
 
@@ -193,7 +195,7 @@ def also_viewed_rating_features(products: DataFrame, ratings: DataFrame) -> Data
     edges = neighbour_edges(lists)
     rated = ratings.where(F.col("meanRating").isNotNull()).select(
         F.col("asin").alias("viewed_asin"), "meanRating")
-    per_list = edges.join(rated, on="viewed_asin", how="left").groupBy(LIST).agg(
+    per_list = lookup_join(edges, rated, "viewed_asin", "left").groupBy(LIST).agg(
         F.avg("meanRating").alias("meanRatingAlsoViewed"),
         F.count("meanRating").cast("int").alias("n_rated_neighbours"))
     out = rows.join(per_list, on=LIST, how="left")
@@ -340,7 +342,7 @@ def orphan_reviews(spark: SparkSession, root: str) -> DataFrame:
     # Pre-aggregate to (asin, reviewer) pairs so the anti join and the final count see
     # each pair once, however many reviews a reviewer wrote.
     pairs = reviews.groupBy("asin", "reviewerID").agg(F.count(F.lit(1)).alias("n"))
-    orphans = pairs.join(products.select("asin").distinct(), on="asin", how="left_anti")
+    orphans = lookup_join(pairs, products.select("asin").distinct(), "asin", "left_anti")
     return orphans.groupBy("asin").agg(
         F.sum("n").cast("bigint").alias("n_reviews"), F.count(F.lit(1)).alias("n_reviewers"))
 

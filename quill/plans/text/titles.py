@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from quill.functions.catalog import title_tokens as tokenize
 from quill.operators.encode import frequency_index
+from quill.operators.joins import lookup_join
 from quill.plans.catalog.products import flatten
 from quill.sources.sinks import save_summary, write_table
 from quill.sources.tables import read_products
@@ -146,7 +147,7 @@ def title_vectors(spark: SparkSession, root: str, min_count: int = MIN_COUNT,
         vectors = model.getVectors().select(F.col("word").alias("token"), F.col("vector"))
         titles = docs.select("title", "tokens").distinct()
         tokens = titles.select("title", F.explode("tokens").alias("token"))
-        means = tokens.join(vectors, on="token", how="inner").groupBy("title").agg(
+        means = lookup_join(tokens, vectors, "token", "inner").groupBy("title").agg(
             Summarizer.mean(F.col("vector")).alias("m"))
         per_title = means.select("title", vector_to_array("m").alias("title_vector"))
         result = docs.join(per_title, on="title", how="left").select(

@@ -185,3 +185,16 @@ def test_exact_quantiles_match_numpy(spark, many_buckets):
         vals = np.array([v for gg, v in rows if gg == g and v is not None])
         expect = np.quantile(vals, [0.25, 0.5, 0.9])
         assert got[g] == pytest.approx(tuple(expect))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti", "left_semi"])
+def test_lookup_join_splits_hot_keys(spark, how):
+    from quill.operators.joins import hot_keys, lookup_join
+    # Made-up rows: one key holds most rows, some keys are missing from the lookup, one is NULL.
+    big = spark.createDataFrame([("hot", i) for i in range(300)] + [(f"k{i % 7}", i) for i in range(50)]
+                                + [(None, 1), ("gone", 2)], "k string, v int")
+    lookup = spark.createDataFrame([("hot", 1.5), ("k1", 2.5), ("k3", None)], "k string, x double")
+    assert hot_keys(big, "k", hot_key_rows=100) == ["hot"]
+    got = lookup_join(big, lookup, "k", how, hot_key_rows=100)
+    plain = big.join(lookup, on="k", how=how)
+    assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
