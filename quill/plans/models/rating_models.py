@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.operators import metrics, split
+from quill.sources.sinks import save_summary
 from quill.sources.tables import missing_as_null, read_rating_vectors
 
 DEPTHS = [5, 7, 9, 12]
@@ -40,7 +41,7 @@ def fit_tree(train: DataFrame, depth: int, seed: int = 42):
                                  impurity="variance", maxBins=32, seed=seed).fit(train)
 
 
-def rating_tree(spark: SparkSession, root: str, depth: int = 5) -> DataFrame:
+def rating_tree(spark: SparkSession, root: str, depth: int = 5, output: str | None = None) -> DataFrame:
     """Depth-limited regression tree: test RMSE against the mean-rating baseline."""
     rows = _rating_examples(spark, root)
     train = spread(rows.where(~F.col("is_test"))).persist(StorageLevel.MEMORY_AND_DISK)
@@ -50,12 +51,15 @@ def rating_tree(spark: SparkSession, root: str, depth: int = 5) -> DataFrame:
     test = model.transform(rows.where(F.col("is_test"))).withColumn("baseline", F.lit(stats["mean"]))
     row = test.agg(F.count(F.lit(1)).alias("n_test"), metrics.rmse("overall", "baseline").alias("b"),
                    metrics.rmse("overall", "prediction").alias("t")).first()
-    return spark.createDataFrame([(stats["n"], row["n_test"], row["b"], row["t"])],
-                                 "n_train bigint, n_test bigint, baseline_rmse double, test_rmse double")
+    result = spark.createDataFrame([(stats["n"], row["n_test"], row["b"], row["t"])],
+                                   "n_train bigint, n_test bigint, baseline_rmse double, test_rmse double")
+    if output:
+        save_summary(result.select("test_rmse"), f"{output}/summaries/rating_tree")
+    return result
 
 
 def rating_tree_tuning(spark: SparkSession, root: str, depths: list[int] | None = None,
-                       seed: int = 24, fit_share: float = 0.75) -> DataFrame:
+                       seed: int = 24, fit_share: float = 0.75, output: str | None = None) -> DataFrame:
     """Validation RMSE per depth, the chosen depth (lowest error, ties to the smaller
     depth) and the chosen tree's test RMSE."""
     depths = depths or DEPTHS
@@ -73,4 +77,9 @@ def rating_tree_tuning(spark: SparkSession, root: str, depths: list[int] | None
     test_rmse = models[best].transform(rows.where(F.col("is_test"))) \
         .agg(metrics.rmse("overall", "prediction")).first()[0]
     out = [(d, errors[d], d == best, test_rmse if d == best else None) for d in depths]
+    if output:
+        fields = [("test_rmse", test_rmse)] + [(f"valid_rmse_depth_{d}", errors[d]) for d in depths]
+        save_summary(spark.createDataFrame([tuple(v for _, v in fields)],
+                                           ", ".join(f"{n} double" for n, _ in fields)),
+                     f"{output}/summaries/rating_tree_tuning")
     return spark.createDataFrame(out, "max_depth int, valid_rmse double, chosen boolean, test_rmse double")

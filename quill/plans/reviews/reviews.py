@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from quill.functions import reviews as rv
 from quill.operators.profile import describe, round_half_even
+from quill.operators.latest import REVIEW_COLUMNS, latest_state
 from quill.operators.ranking import running_max_before
 from quill.sources.sinks import write_nested_json, write_table
-from quill.sources.tables import REVIEW_SCHEMA, read_reviews
+from quill.sources.tables import read_reviews
+from quill.sources.versioned import ReviewLog
 
-REVIEW_COLUMNS = [f.name for f in REVIEW_SCHEMA.fields]
 PROFILE_COLUMNS = ["number_products_rated", "avg_ratings", "reviewing_since", "helpful_votes", "total_votes"]
 LATE_AFTER_SECONDS = 30 * 86400
 LATE_AFTER_DAYS = 30
@@ -77,33 +78,20 @@ def review_quarantine(spark: SparkSession, root: str) -> DataFrame:
 # current state and exact copies
 # ---------------------------------------------------------------------------------
 
-def winner_order(cols: list[str] | None = None) -> Column:
-    """Ordering struct of a review delivery: latest ``loaded_at``, then most total votes
-    (unparseable lowest), then the remaining columns, greater first, NULL lowest."""
-    rest = [c for c in (cols or REVIEW_COLUMNS) if c not in ("reviewerID", "asin", "loaded_at")]
-    return F.struct(F.col("loaded_at").alias("loaded_at"),
-                    rv.total_votes(F.col("helpful")).alias("_tv"),
-                    *[F.col(c).alias(c) for c in rest])
-
-
-def latest_state(reviews: DataFrame) -> DataFrame:
-    """One row per exact ``(reviewerID, asin)``: the winning delivery, unchanged.
+def review_latest_state(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Current row per reviewer and product, latest delivery winning.
 
-    ``max`` of the ordering struct is associative and commutative, so the result does
-    not depend on row order or batch boundaries, and merging a new batch into a stored
-    state is the same aggregation over (state union batch).
+    With ``output``, the rows are merged into the review table kept there: a stored row
+    is replaced only when the new row wins, and rows of other keys are kept.
     """
-    best = reviews.groupBy("reviewerID", "asin").agg(F.max(winner_order()).alias("_w"))
-    return best.select(*[F.col(f"_w.{c}").alias(c) if c not in ("reviewerID", "asin") else F.col(c)
-                         for c in REVIEW_COLUMNS])
-
-
-def review_latest_state(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Current row per reviewer and product, latest delivery winning."""
-    result = latest_state(read_reviews(spark, root))
-    if output:
-        result = write_table(result, f"{output}/review_latest_state")
-    return result
+    reviews = read_reviews(spark, root)
+    if not output:
+        return latest_state(reviews)
+    table = ReviewLog(spark, f"{output}/review_latest_state")
+    batch_id = table.next_batch_id()
+    table.append(reviews, batch_id)
+    table.compact(batch_id)
+    return table.bases.current()
 
 
 def review_exact_dedup(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

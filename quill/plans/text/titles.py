@@ -129,10 +129,29 @@ def title_synonyms(spark: SparkSession, root: str, words: list[str] | None = Non
         result = nearest_words(word_vectors(model), queries)
     if output:
         result = write_table(result, f"{output}/title_synonyms")
+        save_summary(synonym_summary(docs, result, model, words or (
+            default_query_words(docs, min_count) if model is not None else [])),
+            f"{output}/summaries/title_synonyms")
     docs.unpersist()
     return result
 
 
+def synonym_summary(docs: DataFrame, synonyms: DataFrame, model, queries: list[str]) -> DataFrame:
+    """``count_total``, ``size_vocabulary`` and ``word_<i>_synonyms`` as ranked
+    (word, similarity) pairs, one field per query word."""
+    spark = docs.sparkSession
+    n_docs = docs.count()
+    size = 0 if model is None else model.getVectors().count()
+    pairs = {r["query_word"]: [(x["synonym"], x["similarity"]) for x in sorted(r["s"], key=lambda x: x["rank"])]
+             for r in synonyms.groupBy("query_word").agg(
+                 F.collect_list(F.struct("rank", "synonym", "similarity")).alias("s")).collect()}
+    fields = [n_docs, size] + [pairs.get(q, []) for q in queries[:3]]
+    pair_type = "array<struct<word: string, similarity: double>>"
+    schema = "count_total bigint, size_vocabulary bigint, " + ", ".join(
+        f"word_{i}_synonyms {pair_type}" for i in range(len(queries[:3])))
+    return spark.createDataFrame([tuple(fields)], schema)
+
+
 def title_vectors(spark: SparkSession, root: str, min_count: int = MIN_COUNT,
                   output: str | None = None) -> DataFrame:
     """Each titled product record embedded as the mean of its in-vocabulary token
@@ -193,6 +212,11 @@ def category_one_hot_mean(spark: SparkSession, root: str, output: str | None = N
                                    vector_to_array("categoryOneHot").alias("categoryOneHot")),
                     f"{output}/category_one_hot")
         result = write_table(result, f"{output}/category_one_hot_mean")
+        # One slot per category: the vector is as long as the category vocabulary.
+        ordered = F.array_sort(F.collect_list(F.struct("category_index", "mean")))
+        save_summary(result.agg(F.lit(total).cast("bigint").alias("count_total"),
+                                F.transform(ordered, lambda x: x["mean"]).alias("meanVector_categoryOneHot")),
+                     f"{output}/summaries/category_one_hot_mean")
     return result
 
 
@@ -213,6 +237,9 @@ def category_pca(spark: SparkSession, root: str, k: int = PCA_COMPONENTS,
     if output:
         write_table(projected.select("asin", "category", vector_to_array("categoryPCA").alias("categoryPCA")),
                     f"{output}/category_pca_rows")
+        save_summary(spark.createDataFrame(
+            [(encoded.count(), [float(x) for x in mean])],
+            "count_total bigint, meanVector_categoryPCA array<double>"), f"{output}/summaries/category_pca")
     encoded.unpersist()
     return spark.createDataFrame(out, "component int, explained_variance double, mean_projection_abs double")
 

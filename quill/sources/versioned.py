@@ -1,0 +1,103 @@
+"""Versioned Parquet tables for upserts without a table format.
+
+* ``VersionedTable``: copy-on-write versions ``v=<id>`` made visible by a commit marker
+  ``_commits/batch_id=<id>``; readers take the newest committed version.
+* ``ReviewLog``: a merge-on-read review table -- per-batch winner files
+  ``log/batch_id=<id>`` plus a compacted base; the current table is the latest-wins
+  aggregate of the base and the later batches.
+
+Writers overwrite exactly the folder of their own batch id, so a replayed batch (after
+a stop or a lost executor) rewrites the same files.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quill.operators.latest import REVIEW_COLUMNS, latest_state
+
+
+class VersionedTable:
+    """Copy-on-write table versions with commit markers."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def latest_version(self, below: int | None = None) -> int | None:
+        """Newest committed version (older than ``below`` when given)."""
+        try:
+            marks = self.spark.read.parquet(f"{self.path}/_commits")
+        except AnalysisException:
+            return None
+        if below is not None:
+            marks = marks.where(F.col("batch_id") < F.lit(below))
+        return marks.agg(F.max("batch_id")).first()[0]
+
+    def read(self, version: int | None) -> DataFrame | None:
+        if version is None:
+            return None
+        return self.spark.read.parquet(f"{self.path}/v={version}")
+
+    def current(self) -> DataFrame | None:
+        return self.read(self.latest_version())
+
+    def write(self, df: DataFrame, version: int) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        self.spark.createDataFrame([(version,)], "batch_id long").write.mode("overwrite") \
+            .parquet(f"{self.path}/_commits/batch_id={version}")
+        return self.read(version)
+
+
+def read_batches(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    return df if below is None else df.where(F.col("batch_id") < F.lit(below))
+
+
+COMPACT_EVERY = 8
+
+
+class ReviewLog:
+    """Merge-on-read review table: a compacted base plus per-batch winner files."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.bases = VersionedTable(spark, f"{self.path}/base")
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        latest_state(batch.select(*REVIEW_COLUMNS)).write.mode("overwrite") \
+            .parquet(f"{self.path}/log/batch_id={batch_id}")
+
+    def view(self, upto: int | None = None) -> DataFrame | None:
+        """Current rows as of batch ``upto`` (inclusive; all batches when None)."""
+        base_version = self.bases.latest_version(below=None if upto is None else upto + 1)
+        base = self.bases.read(base_version)
+        log = read_batches(self.spark, f"{self.path}/log")
+        parts = []
+        if base is not None:
+            parts.append(base.select(*REVIEW_COLUMNS))
+        if log is not None:
+            if base_version is not None:
+                log = log.where(F.col("batch_id") > F.lit(base_version))
+            if upto is not None:
+                log = log.where(F.col("batch_id") <= F.lit(upto))
+            parts.append(log.select(*REVIEW_COLUMNS))
+        if not parts:
+            return None
+        combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return latest_state(combined)
+
+    def compact(self, batch_id: int) -> None:
+        current = self.view(upto=batch_id)
+        if current is not None:
+            self.bases.write(current, batch_id)
+
+    def next_batch_id(self) -> int:
+        """One past the newest batch in the log (0 for a new table)."""
+        log = read_batches(self.spark, f"{self.path}/log")
+        top = None if log is None else log.agg(F.max("batch_id")).first()[0]
+        return 0 if top is None else top + 1

@@ -20,7 +20,6 @@ exactly the same output:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ from quill.functions import reviews as rv
 from quill.plans.reviews.reviews import (REVIEW_COLUMNS, daily_partials, finish_daily, flag_late,
                                          latest_state, lit_date, lit_ntz)
 from quill.sources.tables import REVIEW_SCHEMA
+from quill.sources.versioned import COMPACT_EVERY, ReviewLog, VersionedTable, read_batches
 
 LATE_AFTER_DAYS = 30
 
@@ -48,88 +48,10 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-class VersionedTable:
-    """Copy-on-write table versions with commit markers."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-
-    def latest_version(self, below: int | None = None) -> int | None:
-        """Newest committed version (older than ``below`` when given)."""
-        try:
-            marks = self.spark.read.parquet(f"{self.path}/_commits")
-        except AnalysisException:
-            return None
-        if below is not None:
-            marks = marks.where(F.col("batch_id") < F.lit(below))
-        return marks.agg(F.max("batch_id")).first()[0]
-
-    def read(self, version: int | None) -> DataFrame | None:
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={version}")
-
-    def current(self) -> DataFrame | None:
-        return self.read(self.latest_version())
-
-    def write(self, df: DataFrame, version: int) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        self.spark.createDataFrame([(version,)], "batch_id long").write.mode("overwrite") \
-            .parquet(f"{self.path}/_commits/batch_id={version}")
-        return self.read(version)
-
-
-def _read_batches(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return df if below is None else df.where(F.col("batch_id") < F.lit(below))
-
-
 # ---------------------------------------------------------------------------------
 # upsert of the review table
 # ---------------------------------------------------------------------------------
 
-COMPACT_EVERY = 8
-
-
-class ReviewLog:
-    """Merge-on-read review table: a compacted base plus per-batch winner files."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-        self.bases = VersionedTable(spark, f"{self.path}/base")
-
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        latest_state(batch.select(*REVIEW_COLUMNS)).write.mode("overwrite") \
-            .parquet(f"{self.path}/log/batch_id={batch_id}")
-
-    def view(self, upto: int | None = None) -> DataFrame | None:
-        """Current rows as of batch ``upto`` (inclusive; all batches when None)."""
-        base_version = self.bases.latest_version(below=None if upto is None else upto + 1)
-        base = self.bases.read(base_version)
-        log = _read_batches(self.spark, f"{self.path}/log")
-        parts = []
-        if base is not None:
-            parts.append(base.select(*REVIEW_COLUMNS))
-        if log is not None:
-            if base_version is not None:
-                log = log.where(F.col("batch_id") > F.lit(base_version))
-            if upto is not None:
-                log = log.where(F.col("batch_id") <= F.lit(upto))
-            parts.append(log.select(*REVIEW_COLUMNS))
-        if not parts:
-            return None
-        combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return latest_state(combined)
-
-    def compact(self, batch_id: int) -> None:
-        current = self.view(upto=batch_id)
-        if current is not None:
-            self.bases.write(current, batch_id)
-
-
 def merge_reviews(stream: DataFrame, table_path: str, checkpoint: str,
                   compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Upsert every delivery into a table with one current row per (reviewerID, asin);
@@ -231,7 +153,7 @@ def stream_daily_counts(stream: DataFrame, out_path: str, checkpoint: str,
     out = out_path.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        states = _read_batches(spark, f"{out}/_state", below=batch_id)
+        states = read_batches(spark, f"{out}/_state", below=batch_id)
         carried = None
         if states is not None:
             last = states.orderBy(F.col("batch_id").desc()).limit(1).collect()
@@ -245,7 +167,7 @@ def stream_daily_counts(stream: DataFrame, out_path: str, checkpoint: str,
             .write.mode("overwrite").parquet(f"{out}/_state/batch_id={batch_id}")
 
     _run(stream, process, checkpoint)
-    partials = _read_batches(spark, f"{out}/counts")
+    partials = read_batches(spark, f"{out}/counts")
     if partials is None:
         return spark.createDataFrame([], DAILY_SCHEMA)
     return finish_daily(partials)
