@@ -1,11 +1,15 @@
 """Joins against one-row-per-key lookup tables that stay balanced under key skew.
 
 A popular key (a product in a tenth of all also-viewed lists, an income value shared by
-a third of the book) would put all of its rows into one task of a shuffle join.  The
-hot keys are found with one partially aggregated count of the big side; their rows
-join against a broadcast of just their lookup rows -- at most ``max_hot_keys`` rows, a
-proven bound -- and every other key takes the ordinary shuffle join, where no key holds
-more than ``hot_key_rows`` rows.
+a third of the book) would put all of its rows into one task of a shuffle join.
+
+* With adaptive execution's skew-join handling on (the default of ``build_session``),
+  Spark measures the shuffle at run time and splits oversized join partitions into many
+  tasks, replicating the lookup side's matching partition; the join is left to it.
+* Otherwise -- or when ``split_hot_keys=True`` -- the hot keys are found with one
+  partially aggregated count of the big side; their rows join against a broadcast of
+  just their lookup rows (at most ``max_hot_keys`` rows, a proven bound) and every other
+  key takes the ordinary shuffle join, where no key holds more than ``hot_key_rows`` rows.
 """
 
 from __future__ import annotations
@@ -28,12 +32,22 @@ def hot_keys(big: DataFrame, key: str, hot_key_rows: int | None = None,
     return [r[key] for r in rows]
 
 
+def adaptive_skew_join(spark) -> bool:
+    conf = spark.conf
+    return (conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+            and conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true")
+
+
 def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left",
-                hot_key_rows: int | None = None) -> DataFrame:
-    """``big.join(lookup, key, how)`` for a ``lookup`` with one row per key, split into a
-    broadcast join for hot keys and a shuffle join for the rest."""
+                hot_key_rows: int | None = None, split_hot_keys: bool | None = None) -> DataFrame:
+    """``big.join(lookup, key, how)`` for a ``lookup`` with one row per key that stays
+    balanced when a few keys hold most of ``big``'s rows (see the module notes)."""
     if how not in ("left", "inner", "left_anti", "left_semi"):
         raise ValueError(f"unsupported join type {how}")
+    if split_hot_keys is None:
+        split_hot_keys = not adaptive_skew_join(big.sparkSession)
+    if not split_hot_keys:
+        return big.join(lookup, on=key, how=how)
     hot = hot_keys(big, key, hot_key_rows)
     if not hot:
         return big.join(lookup, on=key, how=how)

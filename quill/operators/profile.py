@@ -1,8 +1,8 @@
 """Column profiles: summary records, descriptions and missing-value counts.
 
 Each profile is a single ``agg`` over the input (one pass, partial aggregation on every
-partition), reshaped into long form afterwards; the long-form reshaping works on the
-one-row aggregate, never on data rows.
+partition); the result has one row per described column, so it is reshaped on the
+driver, never over data rows.
 """
 
 from __future__ import annotations
@@ -14,6 +14,11 @@ from pyspark.sql import types as T
 from quill.operators.ranking import running_totals
 
 DESCRIBE_STATS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
+# Spark's exact ``percentile`` keeps every distinct value of a group in one buffer; it is
+# used only below this many (approximately counted) distinct values per group.
+PERCENTILE_BUFFER_LIMIT = 200_000
+DESCRIBE_SCHEMA = ("column_name string, count bigint, mean double, std double, min double, "
+                   "q25 double, q50 double, q75 double, max double")
 
 
 def summary_record(df: DataFrame, columns: list[str], count_name: str = "count_total") -> DataFrame:
@@ -26,15 +31,6 @@ def summary_record(df: DataFrame, columns: list[str], count_name: str = "count_t
     return df.agg(*aggs)
 
 
-def _long_form(one_row: DataFrame, columns: list[str], stats: list[str], names: dict[str, str],
-               key: str = "column_name") -> DataFrame:
-    """Turn ``{col}__{stat}`` fields of a one-row frame into one row per column."""
-    structs = [F.struct(F.lit(c).alias(key),
-                        *[F.col(f"{c}__{s}").alias(names.get(s, s)) for s in stats])
-               for c in columns]
-    return one_row.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
-
-
 def exact_quantiles(long: DataFrame, group: str | list[str], value: str, probs: list[float]) -> DataFrame:
     """Exact quantiles with linear interpolation at position ``(n - 1) * q``, per group.
 
@@ -63,30 +59,43 @@ def exact_quantiles(long: DataFrame, group: str | list[str], value: str, probs:
 def describe(df: DataFrame, columns: list[str], exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max for each column, one row per
     column.  Exact quartiles interpolate linearly at position (n - 1) * q; the approximate
-    form returns observed values within ``1 / accuracy`` of the requested rank share."""
+    form returns observed values within ``1 / accuracy`` of the requested rank share.
+
+    Exact quartiles use Spark's ``percentile`` when every column has few distinct values
+    (its buffer holds each distinct value), else the distributed ``exact_quantiles``.
+    """
+    spark = df.sparkSession
     aggs = []
     for c in columns:
         v = F.col(c).cast("double")
         aggs += [F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
                  F.stddev_samp(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"),
                  F.max(v).alias(f"{c}__max")]
-        if not exact:
+        if exact:
+            aggs.append(F.approx_count_distinct(v).alias(f"{c}__distinct"))
+        else:
             aggs.append(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"{c}__qs"))
-    one = df.agg(*aggs)
+    moments = df.agg(*aggs).first().asDict()
+    quartiles: dict = {}
     if not exact:
-        for c in columns:
-            q = F.col(f"{c}__qs")
-            one = one.withColumns({f"{c}__q25": F.get(q, 0), f"{c}__q50": F.get(q, 1),
-                                   f"{c}__q75": F.get(q, 2)})
-        return _long_form(one, columns, DESCRIBE_STATS, {})
-    moments = _long_form(one, columns, ["count", "mean", "std", "min", "max"], {})
+        quartiles = {c: moments[f"{c}__qs"] for c in columns}
+    elif max(moments[f"{c}__distinct"] for c in columns) <= PERCENTILE_BUFFER_LIMIT:
+        row = df.agg(*[F.percentile(F.col(c).cast("double"), [0.25, 0.5, 0.75]).alias(c)
+                       for c in columns]).first()
+        quartiles = {c: row[c] for c in columns}
+    if quartiles or not columns:
+        out = [(c, moments[f"{c}__count"], moments[f"{c}__mean"], moments[f"{c}__std"],
+                moments[f"{c}__min"], *((quartiles.get(c) or [None, None, None])[:3]),
+                moments[f"{c}__max"]) for c in columns]
+        return spark.createDataFrame(out, DESCRIBE_SCHEMA)
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns
     ])).alias("r")).select("r.*")
-    qs = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75]).select(
-        "column_name", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"))
-    joined = moments.join(qs, on="column_name", how="left")
-    return joined.select("column_name", *DESCRIBE_STATS)
+    qs = {r["column_name"]: (r["q0"], r["q1"], r["q2"])
+          for r in exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75]).collect()}
+    out = [(c, moments[f"{c}__count"], moments[f"{c}__mean"], moments[f"{c}__std"],
+            moments[f"{c}__min"], *qs.get(c, (None, None, None)), moments[f"{c}__max"]) for c in columns]
+    return spark.createDataFrame(out, DESCRIBE_SCHEMA)
 
 
 def null_profile(df: DataFrame) -> DataFrame:

@@ -195,6 +195,6 @@ def test_lookup_join_splits_hot_keys(spark, how):
                                 + [(None, 1), ("gone", 2)], "k string, v int")
     lookup = spark.createDataFrame([("hot", 1.5), ("k1", 2.5), ("k3", None)], "k string, x double")
     assert hot_keys(big, "k", hot_key_rows=100) == ["hot"]
-    got = lookup_join(big, lookup, "k", how, hot_key_rows=100)
+    got = lookup_join(big, lookup, "k", how, hot_key_rows=100, split_hot_keys=True)
     plain = big.join(lookup, on="k", how=how)
     assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
