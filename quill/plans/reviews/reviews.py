@@ -91,7 +91,7 @@ def review_latest_state(spark: SparkSession, root: str, output: str | None = Non
     batch_id = table.next_batch_id()
     table.append(reviews, batch_id)
     table.compact(batch_id)
-    return table.bases.current()
+    return table.current()
 
 
 def review_exact_dedup(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

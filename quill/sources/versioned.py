@@ -43,8 +43,11 @@ class VersionedTable:
     def current(self) -> DataFrame | None:
         return self.read(self.latest_version())
 
-    def write(self, df: DataFrame, version: int) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+    def write(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> DataFrame:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/v={version}")
         self.spark.createDataFrame([(version,)], "batch_id long").write.mode("overwrite") \
             .parquet(f"{self.path}/_commits/batch_id={version}")
         return self.read(version)
@@ -59,32 +62,47 @@ def read_batches(spark: SparkSession, path: str, below: int | None = None) -> Da
 
 
 COMPACT_EVERY = 8
+# Base and log files are partitioned by a hash bucket of the product key, so work on a
+# few products reads only their buckets.
+PRODUCT_BUCKETS = 32
+BUCKET = "_product_bucket"
+
+
+def product_bucket(asin) -> "F.Column":
+    return F.pmod(F.xxhash64(asin), F.lit(PRODUCT_BUCKETS)).cast("int")
 
 
 class ReviewLog:
-    """Merge-on-read review table: a compacted base plus per-batch winner files."""
+    """Merge-on-read review table: a compacted base plus per-batch winner files, both
+    partitioned by product bucket."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
         self.bases = VersionedTable(spark, f"{self.path}/base")
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        latest_state(batch.select(*REVIEW_COLUMNS)).write.mode("overwrite") \
-            .parquet(f"{self.path}/log/batch_id={batch_id}")
+        winners = latest_state(batch.select(*REVIEW_COLUMNS))
+        winners.withColumn(BUCKET, product_bucket(F.col("asin"))).write.mode("overwrite") \
+            .partitionBy(BUCKET).parquet(f"{self.path}/log/batch_id={batch_id}")
 
-    def view(self, upto: int | None = None) -> DataFrame | None:
-        """Current rows as of batch ``upto`` (inclusive; all batches when None)."""
+    def view(self, upto: int | None = None, buckets: list[int] | None = None) -> DataFrame | None:
+        """Current rows as of batch ``upto`` (inclusive; all batches when None), limited to
+        the given product buckets when ``buckets`` is set (partition pruning)."""
         base_version = self.bases.latest_version(below=None if upto is None else upto + 1)
         base = self.bases.read(base_version)
         log = read_batches(self.spark, f"{self.path}/log")
         parts = []
         if base is not None:
+            if buckets is not None:
+                base = base.where(F.col(BUCKET).isin(buckets))
             parts.append(base.select(*REVIEW_COLUMNS))
         if log is not None:
             if base_version is not None:
                 log = log.where(F.col("batch_id") > F.lit(base_version))
             if upto is not None:
                 log = log.where(F.col("batch_id") <= F.lit(upto))
+            if buckets is not None:
+                log = log.where(F.col(BUCKET).isin(buckets))
             parts.append(log.select(*REVIEW_COLUMNS))
         if not parts:
             return None
@@ -94,7 +112,13 @@ class ReviewLog:
     def compact(self, batch_id: int) -> None:
         current = self.view(upto=batch_id)
         if current is not None:
-            self.bases.write(current, batch_id)
+            self.bases.write(current.withColumn(BUCKET, product_bucket(F.col("asin"))), batch_id,
+                             partition_by=[BUCKET])
+
+    def current(self) -> DataFrame | None:
+        """The newest compacted base, without its bucket column."""
+        base = self.bases.current()
+        return None if base is None else base.select(*REVIEW_COLUMNS)
 
     def next_batch_id(self) -> int:
         """One past the newest batch in the log (0 for a new table)."""

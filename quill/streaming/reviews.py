@@ -27,7 +27,7 @@ from quill.functions import reviews as rv
 from quill.plans.reviews.reviews import (REVIEW_COLUMNS, daily_partials, finish_daily, flag_late,
                                          latest_state, lit_date, lit_ntz)
 from quill.sources.tables import REVIEW_SCHEMA
-from quill.sources.versioned import COMPACT_EVERY, ReviewLog, VersionedTable, read_batches
+from quill.sources.versioned import COMPACT_EVERY, ReviewLog, VersionedTable, product_bucket, read_batches
 
 LATE_AFTER_DAYS = 30
 
@@ -99,8 +99,10 @@ def stream_product_ratings(stream: DataFrame, state_path: str, checkpoint: str)
             reviews.compact(batch_id)
         prev_stats = stats.read(stats.latest_version(below=batch_id))
         touched = batch.select("asin").distinct()
-        # Only the touched products' current reviews are aggregated.
-        current = reviews.view(upto=batch_id).join(touched, on="asin", how="left_semi")
+        # Only the touched products' current reviews are aggregated, read from their
+        # product buckets alone (at most PRODUCT_BUCKETS values).
+        buckets = [r[0] for r in batch.select(product_bucket(F.col("asin"))).distinct().collect()]
+        current = reviews.view(upto=batch_id, buckets=buckets).join(touched, on="asin", how="left_semi")
         fresh = rating_stats(current)
         if prev_stats is not None:
             fresh = prev_stats.join(touched, on="asin", how="left_anti").unionByName(fresh)
