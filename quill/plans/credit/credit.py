@@ -221,6 +221,19 @@ def default_rate_by_score_band(spark: SparkSession, root: str) -> DataFrame:
     return _with_rate(g)
 
 
+def account_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts whose stated income or home ownership differs between their snapshots
+    (both should repeat across an account's snapshots); missing values count as a value."""
+    credit = read_credit(spark, root)
+    income = F.coalesce(missing_as_null(F.col("annual_income")).cast("string"), F.lit("<missing>"))
+    home = F.coalesce(F.col("home_ownership"), F.lit("<missing>"))
+    per_account = credit.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("n_snapshots"),
+        F.count_distinct(income).alias("n_incomes"),
+        F.count_distinct(home).alias("n_home_ownership"))
+    return per_account.where((F.col("n_incomes") > 1) | (F.col("n_home_ownership") > 1))
+
+
 # ---------------------------------------------------------------------------------
 # splits, folds and label bins
 # ---------------------------------------------------------------------------------

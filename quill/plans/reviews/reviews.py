@@ -94,6 +94,20 @@ def review_latest_state(spark: SparkSession, root: str, output: str | None = Non
     return table.current()
 
 
+def resent_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews delivered more than once in different versions: per (reviewerID, asin),
+    the distinct versions, first and last delivery, and whether rating or text changed."""
+    reviews = read_reviews(spark, root)
+    distinct = reviews.select(*REVIEW_COLUMNS).distinct()
+    r = rv.rating(F.col("overall"))
+    per_key = distinct.groupBy("reviewerID", "asin").agg(
+        F.count(F.lit(1)).alias("n_versions"),
+        F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"),
+        (F.count_distinct(r) > 1).alias("rating_changed"),
+        (F.count_distinct(F.coalesce(F.col("reviewText"), F.lit(""))) > 1).alias("text_changed"))
+    return per_key.where(F.col("n_versions") > 1)
+
+
 def review_exact_dedup(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Distinct review rows (all ten columns compared exactly) with their copy counts."""
     result = (read_reviews(spark, root).groupBy(*REVIEW_COLUMNS)

@@ -11,7 +11,7 @@ CREDIT_JOBS = [
     "credit_ingest", "credit_clean", "class_weights", "credit_one_hot_features", "label_encoding_state",
     "default_rate_by_income_bracket", "default_rate_by_state", "default_rate_by_level",
     "credit_describe", "credit_null_profile", "income_ranking", "stratified_folds", "label_bins",
-    "vantage_score_auc", "vantage_score_roc_curve",
+    "vantage_score_auc", "vantage_score_roc_curve", "account_consistency_check",
 ]
 
 
@@ -71,3 +71,17 @@ def test_score_bands_partition_the_book(spark):
     assert [r["score_band"] for r in scored] == list(range(1, len(scored) + 1))
     for a, b in zip(scored, scored[1:]):
         assert a["max_score"] <= b["min_score"]
+
+
+def test_account_consistency_flags_changed_income(spark):
+    import tempfile
+    root = tempfile.mkdtemp(prefix="quill-accounts-")
+    credit = spark.read.parquet(f"{data_root('odd')}/credit_snapshots.parquet")
+    multi = credit.groupBy("account_id").count().where(F.col("count") > 1).orderBy("account_id").first()[0]
+    first_snapshot = credit.where(F.col("account_id") == multi).agg(F.min("snapshot_id")).first()[0]
+    # Made-up change: one snapshot of that account states a different income.
+    changed = credit.withColumn("annual_income", F.when(F.col("snapshot_id") == first_snapshot,
+                                                        F.col("annual_income") + 1.0).otherwise(F.col("annual_income")))
+    changed.write.parquet(f"{root}/credit_snapshots.parquet")
+    flagged = C.account_consistency_check(spark, root).collect()
+    assert [(r["account_id"], r["n_incomes"], r["n_home_ownership"]) for r in flagged] == [(multi, 2, 1)]

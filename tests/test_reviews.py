@@ -12,7 +12,7 @@ from quill.plans.sql import reference_sql
 REVIEW_JOBS = [
     "review_ingest", "review_quarantine", "review_latest_state", "review_exact_dedup",
     "reviewer_profile", "reviewer_profile_describe", "reviews_by_year", "helpfulness_by_rating",
-    "late_review_report", "daily_review_counts", "product_rating_trend",
+    "late_review_report", "daily_review_counts", "product_rating_trend", "resent_reviews",
 ]
 
 
