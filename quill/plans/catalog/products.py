@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from quill.functions import catalog as cat
 from quill.functions.reviews import rating
 from quill.operators.joins import lookup_join
-from quill.operators.profile import case_counts, exact_quantiles, summary_record
+from quill.operators.profile import (PERCENTILE_BUFFER_LIMIT, case_counts, exact_quantiles,
+                                     summary_record)
 from quill.sources.sinks import save_summary, write_table
 from quill.sources.tables import missing_as_null, read_products, read_reviews
 
@@ -311,20 +312,24 @@ def duplicate_asin_check(spark: SparkSession, root: str) -> DataFrame:
 def price_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, exact median and range of listed prices per top-level category."""
     # Non-NULL group keys (a NULL flag and the category with NULL blanked) keep the NULL
-    # category a group of its own through the equi-joins of the median computation.
+    # category a group of its own through the equi-joins of the distributed median.
     flat = flatten(read_products(spark, root)).select(
         F.col("category").isNull().alias("_null"), F.coalesce(F.col("category"), F.lit("")).alias("_g"),
         "category", missing_as_null(F.col("price")).alias("price"))
-    stats = flat.groupBy("_null", "_g", "category").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count("price").alias("n_priced"),
-        F.avg("price").alias("mean_price"), F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"))
-    # The exact median is found by distributed ranking, not one buffer per category.
+    keys = ["_null", "_g", "category"]
+    base = [F.count(F.lit(1)).alias("n_rows"), F.count("price").alias("n_priced"),
+            F.avg("price").alias("mean_price"), F.min("price").alias("min_price"),
+            F.max("price").alias("max_price")]
+    widest = flat.groupBy(*keys).agg(F.approx_count_distinct("price").alias("d")).agg(F.max("d")).first()[0]
+    columns = ["category", "n_rows", "n_priced", "mean_price", "median_price", "min_price", "max_price"]
+    if (widest or 0) <= PERCENTILE_BUFFER_LIMIT:
+        # Few distinct prices per category: the exact median's buffer is bounded.
+        return flat.groupBy(*keys).agg(*base, F.median("price").cast("double").alias("median_price")) \
+            .select(*columns)
+    stats = flat.groupBy(*keys).agg(*base)
     medians = exact_quantiles(flat, ["_null", "_g"], "price", [0.5]).select(
-        "_null", "_g", F.col("q0").alias("median_price"))
-    return stats.join(medians, on=["_null", "_g"], how="left").select(
-        "category", "n_rows", "n_priced", "mean_price", F.col("median_price").cast("double"),
-        "min_price", "max_price")
+        "_null", "_g", F.col("q0").cast("double").alias("median_price"))
+    return stats.join(medians, on=["_null", "_g"], how="left").select(*columns)
 
 
 def sales_rank_category_summary(spark: SparkSession, root: str) -> DataFrame:
