@@ -84,9 +84,10 @@ def range_boundaries(df: DataFrame, col: str, n_values: int | None = None,
     if n_buckets <= 1:
         return []
     want = n_buckets * SAMPLES_PER_BUCKET
-    fraction = min(1.0, 2.0 * want / max(n_values, 1))
+    # Expected sample size ``want``; the limit is only a hard bound on what is collected.
+    fraction = min(1.0, want / max(n_values, 1))
     sample = [r[0] for r in df.select(col).where(F.col(col).isNotNull())
-              .sample(fraction=fraction, seed=seed).limit(want).collect()]
+              .sample(fraction=fraction, seed=seed).limit(2 * want).collect()]
     sample.sort()
     if not sample:
         return []
