@@ -20,7 +20,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", nargs="?")
     parser.add_argument("--output")
     parser.add_argument("--show", type=int, default=20)
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", default=None,
+                        help="Spark master; omit under spark-submit (e.g. local[8] for a local run)")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     jobs = batch_jobs()
@@ -29,7 +30,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not args.root:
         parser.error(f"unknown job {args.job!r} or missing root; use --list")
-    spark = build_session(args.master)
+    spark = build_session(args.master, shuffle_partitions=8 if (args.master or "").startswith("local") else None)
     fn = jobs[args.job]
     kwargs = {"output": args.output} if args.output and accepts_output(fn) else {}
     result = fn(spark, args.root, **kwargs)

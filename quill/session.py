@@ -24,11 +24,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "quill",
-                  extra: dict | None = None) -> SparkSession:
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8,
+                  app: str = "quill", extra: dict | None = None) -> SparkSession:
+    """A session with the settings above.  ``master=None`` keeps the master given by
+    ``spark-submit``; ``shuffle_partitions=None`` keeps the cluster's setting."""
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
