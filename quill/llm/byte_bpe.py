@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 import pandas as pd
@@ -126,7 +126,7 @@ class ByteBpe:
         if len(known) > REMEMBERED:
             known.clear()
         words = [SPLIT(text) for text in texts]
-        new = list(set(chain.from_iterable(words)) - known.keys())
+        new = list(filterfalse(known.__contains__, set(chain.from_iterable(words))))
         if new:
             for word, i in zip(new, self.whole.find(new).tolist(), strict=True):
                 known[word] = (i,) if i >= 0 else self.merged(word)

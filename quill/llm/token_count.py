@@ -14,6 +14,7 @@ import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import pandas as pd
 import regex
@@ -74,7 +75,7 @@ class WordPieces:
                 frequency = Counter(words(part))
                 if len(known) > REMEMBERED:
                     known.clear()
-                for word in frequency.keys() - known.keys():
+                for word in filterfalse(known.__contains__, frequency):
                     known[word] = self.count_pieces(word)
                 total += sum(n * known[word] for word, n in frequency.items())
             return total
