@@ -24,7 +24,7 @@ KINDS = ("email", "ip", "card", "phone")
 #: Labelled documents that the tagger learns from, and its windows and their distance.
 SAMPLE = 2000
 WINDOW, STRIDE = 48, 24
-HIDDEN, EPOCHS, LEAST_WINDOWS = 16, 12, 20
+HIDDEN, EPOCHS, LEAST_WINDOWS = 16, 15, 20
 
 # A local part ends at an at sign and holds none, so it is read backwards from there.
 _domain = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")

@@ -73,6 +73,7 @@ def links_within(nodes: np.ndarray, prints: np.ndarray, radius: int) -> Iterator
     Each reached fingerprint is compared with those not reached yet, and only the link by
     which a node was reached is given: never more links than nodes.
     """
+    prints = prints.view(np.uint64)  # NumPy counts the bits of a signed number's absolute value
     while len(nodes):
         reached, nodes, prints = [(nodes[0], prints[0])], nodes[1:], prints[1:]
         while reached and len(nodes):

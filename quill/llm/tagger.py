@@ -135,7 +135,7 @@ class Tagger:
             d_h, d_c = d_gates @ self.again.transpose(0, 2, 1), d_c * f
         return [g / n for g in (d_entry, d_again, d_out, d_scores.sum(axis=(0, 1)), steps)]
 
-    def fit(self, windows: np.ndarray, tags: np.ndarray, epochs: int, batch: int = 96,
+    def fit(self, windows: np.ndarray, tags: np.ndarray, epochs: int, batch: int = 32,
             rate: float = 0.02, seed: int = 1) -> Tagger:
         """Train in place by Adam."""
         weights = [self.entry, self.again, self.out, self.bias, self.step]
