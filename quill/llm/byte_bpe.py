@@ -27,10 +27,10 @@ PRE_TOKENS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
               r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
 #: Distinct pre-tokens a worker remembers, and characters it splits before looking them up.
-REMEMBERED = 1_000_000
-BLOCK_CHARS = 4_000_000
+REMEMBERED = 200_000
+BLOCK_CHARS = 1_000_000
 
-_ids: dict[tuple, dict[str, tuple]] = {}
+_ids: dict[tuple, dict[str, bytes]] = {}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -115,13 +115,14 @@ class ByteBpe:
         self.whole = PerfectHash({t.decode(): r for t, r in ranks.items() if _is_text(t)})
         self.key = (len(ranks), hash(frozenset(list(ranks.items())[-100:])))
 
-    def merged(self, word: str) -> tuple[int, ...]:
+    def merged(self, word: str) -> list[int]:
         raw = word.encode()
         get = self.ranks.get
-        return tuple(self.ranks[p] for p in merge([raw[i:i + 1] for i in range(len(raw))],
-                                                  lambda a, b: get(a + b)))
+        return [self.ranks[p] for p in merge([raw[i:i + 1] for i in range(len(raw))],
+                                             lambda a, b: get(a + b))]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text."""
         known = _ids.setdefault(self.key, {})
         if len(known) > REMEMBERED:
             known.clear()
@@ -129,9 +130,9 @@ class ByteBpe:
         new = list(filterfalse(known.__contains__, set(chain.from_iterable(words))))
         if new:
             for word, i in zip(new, self.whole.find(new).tolist(), strict=True):
-                known[word] = (i,) if i >= 0 else self.merged(word)
-        return [np.fromiter(chain.from_iterable(map(known.__getitem__, w)), dtype="<u4")
-                for w in words]
+                ids = [i] if i >= 0 else self.merged(word)
+                known[word] = b"".join(n.to_bytes(4, "little") for n in ids)
+        return [b"".join(map(known.__getitem__, w)) for w in words]
 
 
 SPLIT = regex.compile(PRE_TOKENS).findall
@@ -159,7 +160,7 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = shared.value
         for texts in batches:
-            yield pd.Series([found.tobytes() for block in _blocks(texts.tolist())
+            yield pd.Series([found for block in _blocks(texts.tolist())
                              for found in bpe.encode(block)], dtype=object)
 
     return ids(whole_text(text))

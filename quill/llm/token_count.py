@@ -25,7 +25,7 @@ from quill.llm.merges import merge
 from quill.llm.text import read_table, tokenizer_file, whole_text
 
 #: Distinct pre-tokens whose piece count a worker remembers; beyond it, it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 _pieces: dict[tuple, dict[str, int]] = {}
 
