@@ -51,12 +51,11 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Token ids of every document, packed as 32-bit integers, their number, and whether they
     decode to the very text."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    text = whole_text("text")
-    ids = docs.select("doc_id", "lang", "source", F.sha2(text, 256).alias("digest"),
-                      byte_bpe.encode(spark, text, ranks).alias("token_ids"))
-    back = F.sha2(byte_bpe.decode(spark, F.col("token_ids"), ranks), 256)
-    return ids.select("doc_id", "lang", "source", byte_bpe.count_ids(F.col("token_ids")).alias("n_tokens"),
-                      "token_ids", (back == F.col("digest")).alias("exact"))
+    found = docs.select("doc_id", "lang", "source", F.sha2(whole_text("text"), 256).alias("digest"),
+                        byte_bpe.round_trip(spark, F.col("text"), ranks).alias("found"))
+    return found.select("doc_id", "lang", "source", byte_bpe.count_ids(F.col("found.ids")).alias("n_tokens"),
+                        F.col("found.ids").alias("token_ids"),
+                        (F.sha2("found.decoded", 256) == F.col("digest")).alias("exact"))
 
 
 STAGES = [

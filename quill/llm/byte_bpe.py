@@ -113,6 +113,9 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.whole = PerfectHash({t.decode(): r for t, r in ranks.items() if _is_text(t)})
+        self.tokens = np.full(max(ranks.values(), default=-1) + 1, None, dtype=object)
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
         self.key = (len(ranks), hash(frozenset(list(ranks.items())[-100:])))
 
     def merged(self, word: str) -> list[int]:
@@ -134,6 +137,9 @@ class ByteBpe:
                 known[word] = b"".join(n.to_bytes(4, "little") for n in ids)
         return [b"".join(map(known.__getitem__, w)) for w in words]
 
+    def decode(self, ids: bytes) -> bytes:
+        return b"".join(self.tokens[np.frombuffer(ids, dtype="<u4")])
+
 
 SPLIT = regex.compile(PRE_TOKENS).findall
 
@@ -158,29 +164,39 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = shared.value
         for texts in batches:
             yield pd.Series([found for block in _blocks(texts.tolist())
-                             for found in bpe.encode(block)], dtype=object)
+                             for found in shared.value.encode(block)], dtype=object)
 
     return ids(whole_text(text))
 
 
 def decode(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that packed ids stand for."""
-    tokens = np.full(max(ranks.values(), default=-1) + 1, None, dtype=object)
-    for token, rank in ranks.items():
-        tokens[rank] = token
-    shared = spark.sparkContext.broadcast(tokens)
+    shared = spark.sparkContext.broadcast(ByteBpe(ranks))
 
     @F.pandas_udf("binary")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for packed in batches:
-            yield packed.map(lambda b: b"".join(shared.value[np.frombuffer(b, dtype="<u4")]))
+    def text(packed: pd.Series) -> pd.Series:
+        return packed.map(shared.value.decode)
 
     return text(ids)
 
 
+def round_trip(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column:
+    """Struct of the packed ``ids`` of each text and the bytes ``decoded`` from them.  One pass
+    does both, with half the workers and memory of ``encode`` and ``decode`` in a row."""
+    shared = spark.sparkContext.broadcast(ByteBpe(ranks))
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            ids = [found for block in _blocks(texts.tolist()) for found in shared.value.encode(block)]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                "decoded": pd.Series(map(shared.value.decode, ids), dtype=object)})
+
+    return both(whole_text(text))
+
+
 def count_ids(ids: Column) -> Column:
     return (F.octet_length(ids) / 4).cast("long")
 
@@ -190,7 +206,7 @@ def document_token_ids(spark: SparkSession, root: str, folder: str | None = None
     that came back, to compare whole corpora between tokenizer versions."""
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", folder))
     docs = read_table(spark, root, "documents")
-    ids = docs.select("doc_id", encode(spark, F.col("text"), ranks).alias("ids"))
-    return ids.select("doc_id", count_ids(F.col("ids")).alias("n_tokens"),
-                      F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(decode(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    found = docs.select("doc_id", round_trip(spark, F.col("text"), ranks).alias("found"))
+    return found.select("doc_id", count_ids(F.col("found.ids")).alias("n_tokens"),
+                        F.sha2("found.ids", 256).alias("ids_sha256"),
+                        F.sha2("found.decoded", 256).alias("decoded_sha256"))
