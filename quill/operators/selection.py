@@ -127,9 +127,16 @@ def knn_mutual_information(long: DataFrame, key: str = "key", feature: str = "fe
     per_point = radius.join(queries, on=["feature", "key"], how="inner")
     per_feature = per_point.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg(digamma(F.col("kk"))).alias("psi_k"),
         F.avg(digamma(F.col("nc"))).alias("psi_nc"),
         F.avg(digamma(F.col("m"))).alias("psi_m"))
+    # A point whose k nearest neighbours are all equal to it has every equal point of its class
+    # at distance zero, so k is the number of those.
+    tied = F.col("d") == 0
+    same = (radius.groupBy("feature", "label", "kk", tied.alias("tied"), F.when(tied, F.col("value")).alias("value"))
+            .agg(F.count(F.lit(1)).alias("c")))
+    nearest = F.when(F.col("tied"), F.greatest(F.col("c") - 1, F.lit(1))).otherwise(F.col("kk"))
+    psi_k = same.groupBy("feature").agg((F.sum(F.col("c") * digamma(nearest)) / F.sum("c")).alias("psi_k"))
+    per_feature = per_feature.join(psi_k, "feature")
     mi = digamma(F.col("n")) + F.col("psi_k") - F.col("psi_nc") - F.col("psi_m")
     # One row per feature: materialise it, then release the persisted stages.
     rows = per_feature.select("feature", F.greatest(mi, F.lit(0.0)).alias("mutual_information")).collect()

@@ -344,11 +344,12 @@ def orphan_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Review asins naming no catalogue product, with their review and reviewer counts."""
     reviews = read_reviews(spark, root)
     products = read_products(spark, root)
-    # Pre-aggregate to (asin, reviewer) pairs so the anti join and the final count see
-    # each pair once, however many reviews a reviewer wrote.
-    pairs = reviews.groupBy("asin", "reviewerID").agg(F.count(F.lit(1)).alias("n"))
-    orphans = lookup_join(pairs, products.select("asin").distinct(), "asin", "left_anti")
-    return orphans.groupBy("asin").agg(
+    # The orphan keys come from the distinct keys, so a popular product is one row there; only
+    # the orphans' own reviews are then counted.
+    keys = lookup_join(reviews.select("asin").distinct(), products.select("asin").distinct(), "asin", "left_anti")
+    pairs = (lookup_join(reviews, keys, "asin", "left_semi")
+             .groupBy("asin", "reviewerID").agg(F.count(F.lit(1)).alias("n")))
+    return pairs.groupBy("asin").agg(
         F.sum("n").cast("bigint").alias("n_reviews"), F.count(F.lit(1)).alias("n_reviewers"))
 
 

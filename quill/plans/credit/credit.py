@@ -18,6 +18,7 @@ from quill.operators.joins import lookup_join
 from quill.operators.profile import describe as describe_columns
 from quill.operators.profile import null_profile
 from quill.operators.ranking import dense_codes, running_totals
+from quill.session import case_sensitive
 from quill.sources.sinks import write_table
 from quill.sources.tables import CREDIT_SCHEMA, missing_as_null, nan_to_null, read_credit
 
@@ -121,14 +122,20 @@ def fitted_indicators(cleaned: DataFrame, columns: list[str] = CATEGORICAL,
 
 
 def credit_one_hot_features(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Indicator levels of the three categorical attributes, fitted on cleaned rows."""
+    """Indicator levels of the three categorical attributes, fitted on cleaned rows.
+
+    With ``output``, the encoded table is written too.  Levels may differ only in letter case
+    (``branch``, ``BRANCH``), so read that table with ``spark.sql.caseSensitive`` on.
+    """
     cleaned = clean(read_credit(spark, root))
     levels = one_hot_levels(cleaned)
     if output:
         fitted = fitted_indicators(cleaned)
         names = [encode.feature_name(c, lv) for c, lv in fitted]
-        encoded = encode.indicator_columns(cleaned.select("snapshot_id", *CATEGORICAL), fitted, names)
-        write_table(encoded.select("snapshot_id", *names), f"{output}/credit_one_hot")
+        with case_sensitive(spark):
+            encoded = encode.indicator_columns(cleaned.select("snapshot_id", *CATEGORICAL), fitted, names)
+            write_table(encoded.select("snapshot_id", *[F.col(f"`{n}`") for n in names]),
+                        f"{output}/credit_one_hot")
         levels = write_table(levels, f"{output}/credit_one_hot_levels")
     return levels
 

@@ -244,9 +244,10 @@ def loss_model(spark: SparkSession, root: str) -> DataFrame:
 BRACKET_WEIGHTS = {0.0: 0.92, 1.0: 0.08}
 
 
-def bracket_table(spark: SparkSession, root: str) -> FeatureTable:
+def bracket_table(spark: SparkSession, root: str, binary: bool = True) -> FeatureTable:
     cleaned = clean(read_credit(spark, root))
-    require_binary_label(cleaned)
+    if binary:  # the models need it, scores by class do not
+        require_binary_label(cleaned)
     return default_features(cleaned, with_brackets=True)
 
 
@@ -324,7 +325,7 @@ def mutual_information_scores(spark: SparkSession, root: str) -> DataFrame:
 def chi_square_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Chi-square score of every income-bracket-model feature (ordinal-encoded) against
     default, ranked by p-value descending (NULLs last, ties by name)."""
-    table = bracket_table(spark, root)
+    table = bracket_table(spark, root, binary=False)
     scores = selection.chi_square_scores(long_features(table, table.df))
     keyed = scores.withColumns({"_null": F.col("p_value").isNull().cast("int"),
                                 "_neg": F.coalesce(-F.col("p_value"), F.lit(0.0))})

@@ -98,13 +98,16 @@ def resent_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Reviews delivered more than once in different versions: per (reviewerID, asin),
     the distinct versions, first and last delivery, and whether rating or text changed."""
     reviews = read_reviews(spark, root)
-    distinct = reviews.select(*REVIEW_COLUMNS).distinct()
-    r = rv.rating(F.col("overall"))
+    # A missing rating is a version of its own; texts are compared by hash, so that only
+    # short rows are shuffled for the second aggregation.
+    distinct = reviews.select(*REVIEW_COLUMNS).distinct().select(
+        "reviewerID", "asin", "loaded_at", F.coalesce(rv.rating(F.col("overall")), F.lit(-1.0)).alias("rating"),
+        F.sha2(F.coalesce(F.col("reviewText"), F.lit("")), 256).alias("text"))
     per_key = distinct.groupBy("reviewerID", "asin").agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"),
-        (F.count_distinct(r) > 1).alias("rating_changed"),
-        (F.count_distinct(F.coalesce(F.col("reviewText"), F.lit(""))) > 1).alias("text_changed"))
+        (F.min("rating") != F.max("rating")).alias("rating_changed"),
+        (F.min("text") != F.max("text")).alias("text_changed"))
     return per_key.where(F.col("n_versions") > 1)
 
 

@@ -101,7 +101,7 @@ def test_chi2_survival_function():
 
 
 def _knn_mi_brute(x, y, k=3):
-    """Direct evaluation of the same estimator (ties are distance zero)."""
+    """Direct evaluation of the same estimator; k grows to the number of exact ties."""
     x = np.asarray(x, float)
     y = np.asarray(y)
     labels, counts = np.unique(y, return_counts=True)
@@ -121,6 +121,7 @@ def _knn_mi_brute(x, y, k=3):
             m = int(np.sum(np.abs(x - x[i]) < d))
         else:
             m = int(np.sum(x == x[i]))
+            kk = int(np.sum(same == 0))  # all equal points of the class are at distance zero
         terms_k.append(psi(kk))
         terms_nc.append(psi(nc[y[i]]))
         terms_m.append(psi(m))
@@ -198,3 +199,17 @@ def test_lookup_join_splits_hot_keys(spark, how):
     got = lookup_join(big, lookup, "k", how, hot_key_rows=100, split_hot_keys=True)
     plain = big.join(lookup, on="k", how=how)
     assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+
+
+def test_mutual_information_of_tied_indicator(spark):
+    """Exact ties: the score approaches the value of the 2 x 2 table."""
+    cells = {(0, 0): 900, (0, 1): 300, (1, 0): 200, (1, 1): 600}
+    rows = [(i, "f", float(x), float(y)) for i, (x, y) in enumerate(
+        (x, y) for (x, y), n in cells.items() for _ in range(n))]
+    long = spark.createDataFrame(rows, "key long, feature string, value double, label double")
+    score = selection.knn_mutual_information(long, jitter_seed=None).first()["mutual_information"]
+    n = sum(cells.values())
+    by_x = {x: sum(v for k, v in cells.items() if k[0] == x) for x in (0, 1)}
+    by_y = {y: sum(v for k, v in cells.items() if k[1] == y) for y in (0, 1)}
+    exact = sum(v / n * math.log(v * n / by_x[x] / by_y[y]) for (x, y), v in cells.items())
+    assert abs(score - exact) < 0.01

@@ -41,3 +41,17 @@ def test_summary_records_are_written(spark):
                                   "valid_rmse_depth_9", "valid_rmse_depth_12"}
     assert spark.read.json(os.path.join(summaries, "category_pca")).select(
         F.size("meanVector_categoryPCA")).first()[0] == 15
+
+
+def test_one_hot_table_keeps_levels_that_differ_in_case(spark, tmp_path):
+    from quill.plans.credit import credit
+    from quill.session import case_sensitive
+
+    levels = credit.credit_one_hot_features(spark, data_root("sf0.01"), str(tmp_path)).collect()
+    with case_sensitive(spark):
+        encoded = spark.read.parquet(f"{tmp_path}/credit_one_hot")
+        assert encoded.columns[0] == "snapshot_id"
+        assert sorted(encoded.columns[1:]) == sorted(r["feature_name"] for r in levels)
+        for name in ("channel_branch", "channel_BRANCH"):
+            expected = next(r["n_rows"] for r in levels if r["feature_name"] == name)
+            assert encoded.selectExpr(f"sum(`{name}`)").first()[0] == expected
