@@ -165,8 +165,8 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([found for block in _blocks(texts.tolist())
-                             for found in shared.value.encode(block)], dtype=object)
+            for block in _blocks(texts.tolist()):  # handed on block by block, to hold little
+                yield pd.Series(shared.value.encode(block), dtype=object)
 
     return ids(whole_text(text))
 
@@ -190,9 +190,10 @@ def round_trip(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Co
     @F.pandas_udf("ids binary, decoded binary")
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            ids = [found for block in _blocks(texts.tolist()) for found in shared.value.encode(block)]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
-                                "decoded": pd.Series(map(shared.value.decode, ids), dtype=object)})
+            for block in _blocks(texts.tolist()):
+                ids = shared.value.encode(block)
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                    "decoded": pd.Series(map(shared.value.decode, ids), dtype=object)})
 
     return both(whole_text(text))
 
