@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.llm.merges import merge
-from quill.llm.text import read_table, tokenizer_file, whole_text
+from quill.llm.text import read_table, small_batches, tokenizer_file, whole_text
 
 #: Contractions, words, numbers, other signs and white space; \s is Unicode's White_Space.
 PRE_TOKENS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
@@ -160,6 +160,7 @@ def _blocks(texts: list[str]) -> Iterator[list[str]]:
 def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column:
     """Token ids of each text as packed 32-bit integers.  No string counts as a special
     token; empty and NULL texts give empty ids."""
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(ByteBpe(ranks))  # as large as the vocabulary
 
     @F.pandas_udf("binary")
@@ -173,6 +174,7 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column
 
 def decode(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that packed ids stand for."""
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(ByteBpe(ranks))
 
     @F.pandas_udf("binary")
@@ -185,6 +187,7 @@ def decode(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column:
 def round_trip(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column:
     """Struct of the packed ``ids`` of each text and the bytes ``decoded`` from them.  One pass
     does both, with half the workers and memory of ``encode`` and ``decode`` in a row."""
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(ByteBpe(ranks))
 
     @F.pandas_udf("ids binary, decoded binary")

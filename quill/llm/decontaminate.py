@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quill.llm.text import read_table, whole_text
+from quill.llm.text import read_table, small_batches, whole_text
 
 #: Token positions that count.  Each mask has eight, spread differently over up to 13 tokens.
 MASKS = ("11111111", "110110110110", "1011101010011", "1100101011101")
@@ -126,6 +126,7 @@ def overlaps(spark: SparkSession, text: Column, benchmark: DataFrame, item: str,
     The number of blocks follows from the benchmark's size; each holds about ``block``
     characters and adds a pass over the text.  NULL and empty texts and items have no overlaps.
     """
+    small_batches(spark)
     items = benchmark.select(F.col(item).alias("item"), whole_text(passage).alias("text"))
     size = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / block))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quill.llm.fitting import labelled_sample
-from quill.llm.text import read_table, remainder, whole_text
+from quill.llm.text import read_table, remainder, small_batches, whole_text
 
 #: Sequences in a profile, and labelled documents of each language that a profile is built on.
 PROFILE = 400
@@ -51,6 +51,7 @@ def learn_profiles(docs: DataFrame, text: str, language: str, key: str, size: in
                    sample: int = SAMPLE) -> dict[str, list[int]]:
     """Profiles from about ``sample`` documents of each language.  Rows without a text or a
     language teach nothing; a profile has at most ``size`` sequences."""
+    small_batches(docs.sparkSession)
     rows = labelled_sample(docs.where(F.col(text).isNotNull()), key, language, sample)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,7 +107,8 @@ def detect(text: Column, profiles: dict[str, list[int]]) -> Column:
         for texts in batches:
             yield pd.DataFrame([table.nearest(t) for t in texts], columns=["language", "score"])
 
-    return nearest(whole_text(text))
+    # Were it deterministic, a filter on the language would detect it a second time.
+    return nearest.asNondeterministic()(whole_text(text))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

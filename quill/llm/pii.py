@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.llm.tagger import PAD, Tagger, classes
-from quill.llm.text import read_table, whole_text
+from quill.llm.text import read_table, small_batches, whole_text
 
 KINDS = ("email", "ip", "card", "phone")
 #: Labelled documents that the tagger learns from, and its windows and their distance.
@@ -135,6 +135,7 @@ def _padded(chars: np.ndarray) -> np.ndarray:
 def learn_tagger(docs: DataFrame, text: str, key: str, sample: int = SAMPLE) -> Tagger | None:
     """A tagger from the labelled spans of about ``sample`` documents that hold any sign of
     personal data; None if there are too few spans to learn from."""
+    small_batches(docs.sparkSession)
     rows = docs.where(F.col(text).rlike("[0-9]{3}|@"))
     share = min(1.0, sample / max(1, rows.count()))
     chosen = rows.where(F.pmod(F.xxhash64(F.lit("tagger"), key), F.lit(1 << 30)) < share * (1 << 30))

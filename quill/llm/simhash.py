@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.llm.components import connected_components
-from quill.llm.text import read_table, whole_text
+from quill.llm.text import read_table, small_batches, whole_text
 from quill.session import checkpoint_dir
 
 BITS = 64
@@ -93,6 +93,7 @@ def near_duplicates(docs: DataFrame, text: str, key: str, shingle: int, radius:
     costs no more than one text.  Texts without words link like any others.  Rows that
     repeat a key are kept.  The key must be an integer.
     """
+    small_batches(docs.sparkSession)
     checkpoint_dir(docs.sparkSession)
     prints = docs.select(F.col(key).cast("long").alias("key"),
                          fingerprint(F.col(text), shingle).alias("print")).checkpoint()

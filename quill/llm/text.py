@@ -11,11 +11,21 @@ from quill.sources.tables import table_path
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
+#: Largest batch of texts that a Python function gets at once; one longer text is a batch of its own.
+BATCH_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Bound what an executor holds of texts beside the heap.  Batches are counted in rows
+    otherwise, and ten thousand long texts take hundreds of megabytes in each task.  The
+    setting stays in the session, since Spark reads it when a query runs."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def whole_text(column: str | Column) -> Column:
     """The text with NULL read as empty."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))

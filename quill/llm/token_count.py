@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.llm.merges import merge
-from quill.llm.text import read_table, tokenizer_file, whole_text
+from quill.llm.text import read_table, small_batches, tokenizer_file, whole_text
 
 #: Distinct pre-tokens whose piece count a worker remembers; beyond it, it starts afresh.
 REMEMBERED = 500_000
@@ -104,6 +104,7 @@ def count_tokens(text: Column, path: str) -> Column:
 def document_token_counts(spark: SparkSession, root: str, limit: int = 2048,
                           folder: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of ``limit``."""
+    small_batches(spark)
     docs = read_table(spark, root, "documents")
     tokens = count_tokens(F.col("text"), tokenizer_file("word_bpe_49k.json", folder))
     return (docs.select("doc_id", F.octet_length(whole_text("text")).cast("long").alias("n_bytes"),

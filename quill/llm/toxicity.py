@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.llm.fitting import chance, fit_logistic, labelled_sample
-from quill.llm.text import read_table, remainder, whole_text
+from quill.llm.text import read_table, remainder, small_batches, whole_text
 
 #: Labelled documents of each class that the lexicon is learned from.
 SAMPLE = 2500
@@ -113,6 +113,7 @@ def learn_lexicon(docs: DataFrame, text: str, label: str, key: str,
                   sample: int = SAMPLE) -> Lexicon:
     """A lexicon from about ``sample`` toxic (label 1) and as many clean (label 0) documents.
     Rows without a label teach nothing; without any toxic row, the lexicon is empty."""
+    small_batches(docs.sparkSession)
     rows = labelled_sample(docs, key, label, sample).select(F.col(label).cast("int").alias("y"),
                                                             whole_text(text).alias("text"))
 
