@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from itertools import chain, filterfalse
 
 import numpy as np
@@ -18,7 +19,6 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quill.llm.merges import merge
 from quill.llm.text import read_table, small_batches, tokenizer_file, whole_text
 
 #: Contractions, words, numbers, other signs and white space; \s is Unicode's White_Space.
@@ -119,10 +119,37 @@ class ByteBpe:
         self.key = (len(ranks), hash(frozenset(list(ranks.items())[-100:])))
 
     def merged(self, word: str) -> list[int]:
-        raw = word.encode()
-        get = self.ranks.get
-        return [self.ranks[p] for p in merge([raw[i:i + 1] for i in range(len(raw))],
-                                             lambda a, b: get(a + b))]
+        """Ids of a pre-token whose bytes are joined by rank, the leftmost of equal ranks first.
+
+        A part is known by its first byte.  The heap holds rank and place as one number, and a
+        pair that has changed since it was put there no longer has that rank.
+        """
+        raw, get = word.encode(), self.ranks.get
+        n = len(raw)
+        after, before = list(range(1, n + 1)), list(range(-1, n))
+        pairs = [get(raw[i:i + 2]) for i in range(n - 1)] + [None]
+        heap = [rank * n + i for i, rank in enumerate(pairs) if rank is not None]
+        heapify(heap)
+        while heap:
+            rank, i = divmod(heappop(heap), n)
+            if pairs[i] != rank:
+                continue
+            j = after[i]
+            after[i] = end = after[j]
+            before[end] = i
+            pairs[i] = pairs[j] = None
+            if end < n and (new := get(raw[i:after[end]])) is not None:
+                pairs[i] = new
+                heappush(heap, new * n + i)
+            if (h := before[i]) >= 0:
+                pairs[h] = new = get(raw[h:end])
+                if new is not None:
+                    heappush(heap, new * n + h)
+        ids, i = [], 0
+        while i < n:
+            ids.append(self.ranks[raw[i:after[i]]])
+            i = after[i]
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
