@@ -14,12 +14,14 @@ import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
-from itertools import filterfalse
+from functools import cache
+from itertools import chain, filterfalse
 
 import pandas as pd
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from quill.llm.merges import merge
 from quill.llm.text import read_table, small_batches, tokenizer_file, whole_text
@@ -38,6 +40,15 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in own else next(rest)) for b in range(256)]
 
 
+@cache
+def _members(kind: str) -> str:
+    """Ranges of the characters in a class such as letters, as the tokenizer's own matcher has
+    them.  Matchers follow different versions of Unicode, and newer ones know more letters."""
+    every = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    runs = Split(Regex(kind + "+"), "removed", invert=True).pre_tokenize_str(every)
+    return "".join(f"\\U{ord(every[a]):08x}-\\U{ord(every[b - 1]):08x}" for _, (a, b) in runs)
+
+
 class WordPieces:
     """Counts the pieces of texts for a lower-casing BPE vocabulary with word-end marks."""
 
@@ -49,8 +60,8 @@ class WordPieces:
         self.ranks = {tuple(pair): i for i, pair in enumerate(pairs)}
         self.end = model["end_of_word_suffix"] or ""
         self.special = [t["content"] for t in spec["added_tokens"]]
-        # \s of the tokenizer's own matcher is Unicode's White_Space, without control codes.
-        self.pattern = split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")
+        # Classes stand within brackets in this pattern, where ranges can replace them.
+        self.pattern = re.sub(r"\\p\{\w+\}|\\s", lambda m: _members(m[0]), split["pattern"]["Regex"])
         self.key = (path, len(self.ranks))
 
     def count_pieces(self, word: str) -> int:
@@ -60,7 +71,7 @@ class WordPieces:
 
     def counter(self):
         """A function from text to number of tokens; made once in each task."""
-        words = regex.compile(self.pattern).findall
+        words = re.compile(self.pattern).findall
         special = re.compile("|".join(map(re.escape, self.special)) or "(?!)")
         known = _pieces.setdefault(self.key, {})
 

@@ -3,8 +3,8 @@ import os
 
 import numpy as np
 import tiktoken
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from hypothesis import example, given, settings
+from hypothesis import example, strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -57,6 +57,7 @@ def test_counts_equal_the_library(table):
 
 @settings(max_examples=150, deadline=None)
 @given(st.text(max_size=60))
+@example("Î\U0003d000")  # a letter to some matchers only
 def test_any_text_counts_like_the_library(text):
     library, count = _both()
     assert count(text) == len(library.encode(text, add_special_tokens=False).ids)
