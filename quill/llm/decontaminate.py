@@ -15,6 +15,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Callable
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ from quill.llm.text import read_table, small_batches, whole_text
 MASKS = ("11111111", "110110110110", "1011101010011", "1100101011101")
 #: A stretch counts from this many equal tokens, or the item's length if less, and from this
 #: share of equal ones in it.
-LEAST_EQUAL, LEAST_SHARE = 12, 0.8
+LEAST_EQUAL, LEAST_SHARE = 12, Fraction(4, 5)
 #: Characters of benchmark text in one block.
 BLOCK = 16 << 20
 
@@ -49,12 +50,16 @@ def _seeds(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def best_stretch(equal: np.ndarray, share: float) -> tuple[int, int, int]:
-    """Start, end and number of equal tokens of the stretch in which equal tokens outweigh the
-    others most, at a price at which a stretch of ``share`` equal ones breaks even."""
-    gain = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - share, -share))])
-    end = int((gain - np.minimum.accumulate(gain)).argmax())
-    start = int(gain[:end + 1].argmin())
+def best_stretch(equal: np.ndarray, share: Fraction) -> tuple[int, int, int]:
+    """Start, end and number of equal tokens of the stretch with the most equal tokens, of those
+    with at least this share of equal ones."""
+    gain = np.cumsum(np.where(equal, share.denominator - share.numerator, -share.numerator))
+    gain, count = (np.concatenate([[0], sums]) for sums in (gain, np.cumsum(equal)))
+    # The earliest start for each end: the share is kept where the gain is no lower at the end.
+    starts = np.searchsorted(-np.minimum.accumulate(gain), -gain)
+    end = int((count - count[starts]).argmax())
+    start = int(starts[end])
+    start += int(equal[start:].argmax())
     return start, end, int(equal[start:end].sum())
 
 
@@ -100,8 +105,8 @@ class Benchmark:
             item, own = self.items[index]
             low, high = max(0, -shift), min(len(own), len(ids) - shift)
             equal = own[low:high] == ids[low + shift:high + shift]
-            start, end, n = best_stretch(equal, LEAST_SHARE - 0.1)
-            if n >= min(LEAST_EQUAL, len(own)) and n >= LEAST_SHARE * (end - start):
+            start, end, n = best_stretch(equal, LEAST_SHARE)
+            if n >= min(LEAST_EQUAL, len(own)):
                 found = (item, low + shift + start, n, n / (end - start))
                 best[index] = max(best.get(index, found), found, key=lambda f: (f[2], -f[1]))
         return [best[index] for index in sorted(best)]

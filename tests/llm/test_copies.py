@@ -2,6 +2,7 @@
 
 import os
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -126,3 +127,22 @@ def test_passages_with_replaced_words_are_found(spark, table):
             0: [0], 1: [0], 2: [1], 3: [2], 4: [3]}
     start = next(r["found"][0] for r in found if r["doc_id"] == 0)
     assert (start["start"], start["equal"], start["share"]) == (70, 40, 1.0)
+
+
+def test_best_stretch_equals_the_best_of_all():
+    draw = np.random.default_rng(4)
+    for _ in range(300):
+        equal = draw.random(draw.integers(1, 40)) < draw.choice([0.5, 0.7, 0.85])
+        start, end, n = decontaminate.best_stretch(equal, Fraction(4, 5))
+        assert n == equal[start:end].sum() and 5 * n >= 4 * (end - start)
+        assert n == max(equal[a:b].sum() for a in range(len(equal)) for b in range(a, len(equal) + 1)
+                        if 5 * equal[a:b].sum() >= 4 * (b - a))
+
+
+def test_likeness_after_a_copied_run_does_not_hide_it():
+    words = [f"term{i}" for i in range(59)]
+    benchmark = decontaminate.Benchmark([(3, " ".join(words))])
+    partly = [w if i < 15 or (i - 15) % 7 > 1 else "other" for i, w in enumerate(words)]
+    for text in (partly, words[:15] + ["other"] * 44):
+        (item, start, equal, share), = benchmark.overlaps(" ".join(text))
+        assert (item, start) == (3, 0) and equal >= 15 and share >= 0.8
