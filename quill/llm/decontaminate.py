@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from quill.llm.text import read_table, small_batches, whole_text
 
-#: Token positions that count.  Each mask has eight, spread differently over up to 13 tokens.
-MASKS = ("11111111", "110110110110", "1011101010011", "1100101011101")
+#: Token positions that count.  Wherever the replaced tokens of a stretch that counts (see below)
+#: lie, one of the masks fits between them.
+MASKS = ("111111", "110011011", "11010111", "110100001011")
 #: A stretch counts from this many equal tokens, or the item's length if less, and from this
 #: share of equal ones in it.
 LEAST_EQUAL, LEAST_SHARE = 12, Fraction(4, 5)
@@ -74,15 +75,15 @@ class Benchmark:
                 self.number.setdefault(word, len(self.number) + 1)
         self.items = [(item, np.array([self.number[w] for w in words], dtype=np.uint64))
                       for item, words in split if words]
-        short = [ids for _, ids in self.items if len(ids) < 13]
+        short = [ids for _, ids in self.items if len(ids) < LEAST_EQUAL]
         self.offsets = [np.flatnonzero([c == "1" for c in mask]) for mask in MASKS]
-        # Items shorter than a mask are found by all of their tokens.
+        # Items that must be equal as a whole are found by all of their tokens.
         self.offsets += [np.arange(n) for n in sorted({len(ids) for ids in short})]
         self.seeds = []
         for kind, offsets in enumerate(self.offsets):
             places: dict[int, list[tuple[int, int]]] = defaultdict(list)
             for index, (_, ids) in enumerate(self.items):
-                if kind < len(MASKS) or len(ids) == len(offsets):
+                if len(ids) >= LEAST_EQUAL if kind < len(MASKS) else len(ids) == len(offsets):
                     for at, seed in enumerate(_seeds(ids, offsets).tolist()):
                         places[seed].append((index, at))
             self.seeds.append((np.array(sorted(places), dtype=np.uint64), places))

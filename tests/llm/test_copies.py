@@ -129,6 +129,46 @@ def test_passages_with_replaced_words_are_found(spark, table):
     assert (start["start"], start["equal"], start["share"]) == (70, 40, 1.0)
 
 
+def least_seen(masks):
+    """Whether every stretch that counts, of any length, agrees with some mask.  Walks over all
+    rows of equal and replaced tokens that agree with none, by their last tokens and number of
+    equal ones, and keeps how far the equal ones outweigh the others at best."""
+    last = (1 << max(map(len, masks)) - 1) - 1
+    best, ahead = {(0, 0): 0}, [(0, 0)]
+    while ahead:
+        recent, n = state = ahead.pop()
+        longer = recent << 1 | 1
+        steps = [((recent << 1 & last, n), best[state] - 4)]
+        if not any(longer & int(mask, 2) == int(mask, 2) for mask in masks):
+            steps.append(((longer & last, min(n + 1, decontaminate.LEAST_EQUAL)), best[state] + 1))
+        for new, weight in steps:
+            if new[1] == decontaminate.LEAST_EQUAL and weight >= 0:
+                return False
+            if weight > max(best.get(new, -40), -40):
+                best[new] = weight
+                ahead.append(new)
+    return True
+
+
+def test_some_mask_fits_every_stretch_that_counts():
+    assert decontaminate.LEAST_SHARE == Fraction(4, 5)  # four equal tokens outweigh one replaced
+    assert least_seen(decontaminate.MASKS)
+    assert not least_seen(decontaminate.MASKS[:-1])
+
+
+def test_passages_are_found_wherever_words_are_replaced():
+    words = [f"term{i}" for i in range(60)]
+    short, long = decontaminate.Benchmark([(1, " ".join(words[:15]))]), decontaminate.Benchmark([(2, " ".join(words))])
+
+    def replaced(n, places):
+        return " ".join("other" if i in places else w for i, w in enumerate(words[:n]))
+
+    for places in combinations(range(15), 3):
+        assert [found[0] for found in short.overlaps(replaced(15, places))] == [1]
+    for first in range(5):
+        assert [found[0] for found in long.overlaps(replaced(60, range(first, 60, 5)))] == [2]
+
+
 def test_best_stretch_equals_the_best_of_all():
     draw = np.random.default_rng(4)
     for _ in range(300):
