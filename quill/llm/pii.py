@@ -32,8 +32,12 @@ _local_characters = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvw
 _ip = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _card = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _phone = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Without one of these, a text holds none of the four kinds.
+# Without one of these, a text holds none of the four kinds as the strict patterns have them.
 _sign = re.compile(r"[0-9@]")
+# Addresses are also written with the word "at", alone or in brackets.
+_any_sign = re.compile(r"[0-9@]|\bat\b")
+_word_rest = re.compile(r"\S*")
+_host_rest = re.compile(r"[\w-]*(?:\.[\w-]+)*")
 
 Span = tuple[int, int, str]
 
@@ -87,7 +91,10 @@ def _spellings(text: str, spans: list[Span]) -> Iterator[tuple[str, list[Span]]]
                  lambda s: re.sub(r"(\d{4})(?=\d)", r"\1  ", re.sub(r"\D", "", s))],
         "ip": [lambda s: s.replace(".", "[.]")],
     }
-    for way in range(3):
+    # Addresses are respelled without their digits too, which many people have none of.
+    letters = [lambda s, way=way: way(re.sub(r"[._-]?[0-9]+", "", s)) for way in ways["email"]]
+    ways["email"] += letters
+    for way in range(6):
         parts, moved, at, length = [], [], 0, 0
         for start, end, kind in spans:
             if start < at:
@@ -111,17 +118,23 @@ def _tags(length: int, spans: list[Span]) -> np.ndarray:
 
 
 def _stretches(text: str) -> Iterator[tuple[int, int]]:
-    """Parts of the text around digits and at signs, which all personal data have."""
+    """Parts of the text around digits, at signs and the word "at", one of which all personal data
+    have.  They begin and end with whole words, so an address of any length is inside."""
     start, end = None, 0
-    for sign in _sign.finditer(text):
+    for sign in _any_sign.finditer(text):
         at = sign.start()
         if start is not None and at - STRIDE > end:
-            yield start, end
-            start = None
-        start = max(0, at - STRIDE) if start is None else start
-        end = min(len(text), at + STRIDE)
+            end = _word_rest.match(text, end).end()
+            if at - STRIDE > end:
+                yield start, end
+                start = None
+        if start is None:
+            start = max(0, at - STRIDE)
+            while start > 0 and not text[start - 1].isspace():
+                start -= 1
+        end = max(end, min(len(text), at + STRIDE))
     if start is not None:
-        yield start, end
+        yield start, _word_rest.match(text, end).end()
 
 
 def _windows(length: int) -> list[int]:
@@ -175,6 +188,13 @@ def _plausible(kind: str, span: str) -> bool:
     return 7 <= digits <= 15
 
 
+def _whole_address(text: str, start: int, end: int) -> tuple[int, int]:
+    """A tagged part of an address with the rest of the name before it and of the host after it."""
+    while start > 0 and text[start - 1] in _local_characters:
+        start -= 1
+    return start, _host_rest.match(text, end).end()
+
+
 def tagged_spans(texts: list[str], tagger: Tagger, batch: int = 1024) -> list[list[Span]]:
     """Spans that the tagger sees in each text."""
     places = [(i, start, end) for i, text in enumerate(texts) for start, end in _stretches(text)]
@@ -201,10 +221,12 @@ def tagged_spans(texts: list[str], tagger: Tagger, batch: int = 1024) -> list[li
                 while last < len(tags) and tags[last] == inner:
                     last += 1
                 span = texts[i][start + first:start + last]
-                left, right = len(span) - len(span.lstrip()), len(span.rstrip())
+                a, b = start + first + len(span) - len(span.lstrip()), start + first + len(span.rstrip())
                 kind = KINDS[(tags[first] - 1) // 2]
-                if _plausible(kind, span.strip()):
-                    found[i].append((start + first + left, start + first + right, kind))
+                if kind == "email" and a < b:
+                    a, b = _whole_address(texts[i], a, b)
+                if _plausible(kind, texts[i][a:b]) and (a, b, kind) not in found[i][-1:]:
+                    found[i].append((a, b, kind))
 
     some, windows = [], []
     for i, start, end in places:

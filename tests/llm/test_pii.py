@@ -84,6 +84,14 @@ def test_tagger_finds_other_spellings(tagger):
     assert sum("555" in t[a:b] and k == "phone" for t, s in zip(texts, found, strict=True) for a, b, k in s) >= 3
 
 
+def test_addresses_without_digits_are_read_whole():
+    name, host = "first.middle.last.of.some.department", "mail.of.the.whole.company.example.com"
+    for between in (" at ", "(at)", " @ "):  # made-up addresses
+        text = f"{'word ' * 30}{name}{between}{host}{' word' * 30}"
+        at, end = text.index(name), text.index(host) + len(host)
+        assert [a <= at and end <= b for a, b in pii._stretches(text)] == [True]
+
+
 def test_spans_and_masks(spark, table, tagger):
     texts = [*ODD, "mail a.b@c.example.com or +1 (980) 555-6268.", "1" * 5000]
     docs = table(texts).withColumn("s", pii.personal_data(F.col("text"), tagger))
