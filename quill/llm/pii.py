@@ -157,18 +157,24 @@ def learn_tagger(docs: DataFrame, text: str, key: str, sample: int = SAMPLE) ->
         for texts in batches:
             out = []
             for content in texts["text"]:
-                start, end = next(_stretches(content))
-                # Begin a little off the sign, so that spans lie anywhere in their window.
-                start += (start + end) % (STRIDE // 2)
-                near = content[start:start + WINDOW + STRIDE]
-                for new, spans in _spellings(near, strict_spans(near)):
-                    chars, tags = classes(new), _tags(len(new), spans)
-                    out.append((_padded(chars).tolist(), _padded(tags).tolist()))
+                for start, end in _stretches(content):
+                    labelled = strict_spans(content[start:end])
+                    for first in [start + s[0] for s in labelled] or [start + STRIDE]:
+                        # Begin a little before the span, so that spans lie anywhere in their window.
+                        first = max(start, first - (start + end) % STRIDE)
+                        near = content[first:first + WINDOW + STRIDE]
+                        for new, spans in _spellings(near, strict_spans(near)):
+                            chars, tags = classes(new), _tags(len(new), spans)
+                            out.append((_padded(chars).tolist(), _padded(tags).tolist()))
             yield pd.DataFrame(out, columns=["chars", "tags"])
 
-    found = (chosen.select(F.col(text).alias("text"))
-             .mapInPandas(cut, "chars array<int>, tags array<int>").distinct()
-             .orderBy(F.xxhash64("chars", "tags")).limit(sample).collect())
+    windows = (chosen.select(F.col(text).alias("text"))
+               .mapInPandas(cut, "chars array<int>, tags array<int>").distinct()
+               .orderBy(F.xxhash64("chars", "tags")))
+    # Windows with a span come first, but leave room for some that hold none.
+    tagged = F.array_max("tags") > 0
+    found = windows.where(tagged).limit(sample * 3 // 4).collect()
+    found += windows.where(~tagged).limit(sample - len(found)).collect()
     windows, tags = (np.array([r[i] for r in found], dtype=np.int64).reshape(-1, WINDOW) for i in (0, 1))
     if (tags.max(axis=1, initial=0) > 0).sum() < LEAST_WINDOWS:
         return None

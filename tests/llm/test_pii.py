@@ -92,6 +92,22 @@ def test_addresses_without_digits_are_read_whole():
         assert [a <= at and end <= b for a, b in pii._stretches(text)] == [True]
 
 
+def test_tagger_finds_spelled_addresses(spark, table, tagger):
+    # Made-up addresses without digits.
+    addresses = ["maria.lopez at mail.example.com", "jo.smith(at)example.org", "bob.stone @ example.com",
+                 "first.middle.last.of.some.department @ mail.of.the.whole.company.example.com"]
+    docs = table([f"word and more words {a} and words again" for a in addresses])
+    clean = docs.select(pii.masked(F.col("text"), pii.personal_data(F.col("text"), tagger))).collect()
+    assert {r[0] for r in clean} == {"word and more words <email> and words again"}
+
+
+def test_tagger_learns_from_later_parts_of_texts(table):
+    # Made-up letters that open with a date; the addresses come later.
+    texts = [f"2024-05-{i:02} {'word ' * (20 + i)}write to {name}.{i}@example.com soon"
+             for i in range(1, 29) for name in ("ann", "bertram")]
+    assert pii.learn_tagger(table(texts), "text", "doc_id") is not None
+
+
 def test_spans_and_masks(spark, table, tagger):
     texts = [*ODD, "mail a.b@c.example.com or +1 (980) 555-6268.", "1" * 5000]
     docs = table(texts).withColumn("s", pii.personal_data(F.col("text"), tagger))
