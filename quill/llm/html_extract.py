@@ -43,34 +43,36 @@ _markup = re.compile(
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|</?[a-z][^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 _named = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-_word = re.compile(r"[a-z]+")
 
 
 def _surrounds(tag: str, attributes: str) -> bool:
-    return tag in AROUND or tag not in {"html", "body"} and any(
-        not AROUND_WORDS.isdisjoint(_word.findall(value.lower())) for value in _named.findall(attributes))
+    """Whether an element surrounds the text, by its tag or a whole name in its class, id or role."""
+    return tag in AROUND or tag not in {"html", "body", *MAIN} and any(
+        not AROUND_WORDS.isdisjoint(value.strip("\"'").lower().split()) for value in _named.findall(attributes))
 
 
 def blocks(html: str) -> list[tuple[str, bool]]:
     """The page's blocks of text in order, without those that only surround it, and whether
-    each lies in an article."""
-    found: list[tuple[str, bool]] = []
+    each lies in an article.  What contains an article does not surround the text."""
+    found: list[tuple[str, bool, list[list[bool]]]] = []  # with the surrounding elements around it
     parts: list[str] = []
-    open_tags: list[tuple[str, bool]] = []  # with whether the element surrounds the text
-    count = Counter()  # of open articles and surrounding elements
+    open_tags: list[tuple[str, list[bool]]] = []  # with whether the element surrounds the text
+    around: list[list[bool]] = []  # those of the open elements that do
+    count = Counter()  # of open articles
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
-        if text and not count["around"]:
-            found.append((text, count["main"] > 0))
+        if text:
+            found.append((text, count["main"] > 0, around[:]))
 
     def close(tags: set[str], until: int = 0) -> None:
         """Close the innermost of these elements with all that is open in it."""
         for i in range(len(open_tags) - 1, until - 1, -1):
             if open_tags[i][0] in tags:
-                for name, around in open_tags[i:]:
-                    count["around"] -= around
+                for name, surrounds in reversed(open_tags[i:]):
+                    if surrounds[0]:
+                        around.pop()
                     count["main"] -= name in MAIN
                 del open_tags[i:]
                 return
@@ -89,13 +91,17 @@ def blocks(html: str) -> list[tuple[str, bool]]:
         elif tag not in VOID and not markup[4].endswith("/"):
             if tag not in INLINE and any(name == "p" for name, _ in open_tags[-4:]):
                 close({"p"}, len(open_tags) - 4 if len(open_tags) > 4 else 0)  # as browsers do
-            around = _surrounds(tag, markup[4])
-            open_tags.append((tag, around))
-            count["around"] += around
+            if tag in MAIN:
+                for surrounds in around:
+                    surrounds[0] = False
+                around.clear()
+            open_tags.append((tag, [_surrounds(tag, markup[4])]))
+            if open_tags[-1][1][0]:
+                around.append(open_tags[-1][1])
             count["main"] += tag in MAIN
     parts.append(html[at:])
     end_block()
-    return found
+    return [(text, inside) for text, inside, outer in found if not any(surrounds[0] for surrounds in outer)]
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:

@@ -14,6 +14,13 @@ def test_article_without_its_surroundings():
     assert text(html) == "Head & tail Bold a<b c next open © last"
 
 
+def test_wrappers_of_an_article_are_no_surroundings():
+    for wrapper in ("div class='content-sidebar-wrap'", "div class=has-sidebar", "div class='page header'", "form"):
+        html = PAGE % f"<{wrapper}><nav>Menu</nav><article class='post comments-open share'><p>kept</article>"
+        assert text(html) == "kept"
+    assert text(PAGE % "<main><div class=banner><p>intro<article>kept</article></div><div class='big ad'>Buy") == "intro kept"
+
+
 def test_malformed_pages():
     assert text("") == "" and text("plain  words") == "plain words"
     assert text("<article><p>cut off &am") == "cut off &am"
