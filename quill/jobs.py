@@ -7,13 +7,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from quill.plans.catalog import products
+from quill.plans.catalog import importance, products
 from quill.plans.credit import credit
 from quill.plans.models import credit_models, rating_models
-from quill.plans.reviews import reviews
+from quill.plans.reviews import examples, overlap, recommend, reviews
 from quill.plans.text import titles
 
-MODULES = [products, reviews, credit, credit_models, rating_models, titles]
+MODULES = [products, importance, reviews, examples, overlap, recommend, credit, credit_models, rating_models, titles]
 
 
 def batch_jobs() -> dict[str, Callable]:
