@@ -14,27 +14,30 @@ from quill.operators.ranking import running_totals
 
 
 def score_counts(df: DataFrame, label: str, score: str, positive: float = 1.0,
-                 weight: str | None = None) -> DataFrame:
-    """Per distinct score: positive and negative (weighted) counts."""
+                 weight: str | None = None, by: list[str] | None = None) -> DataFrame:
+    """Per group and distinct score: positive and negative (weighted) counts."""
     w = F.lit(1.0) if weight is None else F.col(weight)
     is_pos = F.col(label) == F.lit(positive)
     return (df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
-            .groupBy(score)
+            .groupBy(*(by or []), score)
             .agg(F.sum(F.when(is_pos, w).otherwise(F.lit(0.0))).alias("pos"),
                  F.sum(F.when(~is_pos, w).otherwise(F.lit(0.0))).alias("neg")))
 
 
-def roc_auc(df: DataFrame, label: str, score: str, positive: float = 1.0) -> DataFrame:
-    """Exact ROC area with ties counting one half: one row ``(n_pos, n_neg, auc)``.
+def roc_auc(df: DataFrame, label: str, score: str, positive: float = 1.0, by: list[str] | None = None) -> DataFrame:
+    """Exact ROC area with ties counting one half: one row ``(n_pos, n_neg, auc)``, or one for each
+    group of the columns ``by`` (which must not be NULL).  NULL where only one class occurs.
 
     auc = sum over distinct scores of pos * (negatives strictly below + neg / 2) / (P * N).
     """
-    counts = score_counts(df, label, score, positive)
-    rt = running_totals(counts, [score], unique=True, weight=F.col("neg"), extra_sums=["pos"])
-    agg = rt.agg(
+    groups = by or []
+    counts = score_counts(df, label, score, positive, by=groups)
+    rt = running_totals(counts, [score], groups, unique=True, weight=F.col("neg"), extra_sums=["pos"])
+    agg = rt.groupBy(*groups).agg(
         F.sum("pos").alias("p"), F.sum("neg").alias("n"),
         F.sum(F.col("pos") * (F.col("w_before") + F.col("neg") / F.lit(2.0))).alias("num"))
     return agg.select(
+        *groups,
         F.coalesce(F.col("p"), F.lit(0.0)).cast("bigint").alias("n_pos"),
         F.coalesce(F.col("n"), F.lit(0.0)).cast("bigint").alias("n_neg"),
         F.when((F.col("p") > 0) & (F.col("n") > 0), F.col("num") / (F.col("p") * F.col("n")))
@@ -45,9 +48,9 @@ def roc_curve(df: DataFrame, label: str, score: str, positive: float = 1.0,
               drop_intermediate: bool = True) -> DataFrame:
     """ROC points ``(point, threshold, fpr, tpr)``, descending threshold from (0, 0).
 
-    The sequence is (0, 0) followed by one point per distinct score.  An interior point
-    whose (fp, tp) step equals the next point's step lies on a straight segment and is
-    dropped when ``drop_intermediate``; the first and last points always stay.
+    The sequence is (0, 0) followed by one point per distinct score.  With ``drop_intermediate``,
+    a point between two other scores' points is dropped where it lies on a straight segment: its
+    (fp, tp) step equals the next point's.  The first and last scores' points always stay.
     """
     counts = score_counts(df, label, score, positive)
     rt = running_totals(counts, [score], unique=True, weight=F.col("neg"), extra_sums=["pos"])
@@ -65,7 +68,7 @@ def roc_curve(df: DataFrame, label: str, score: str, positive: float = 1.0,
                          F.col("neg").alias("next_neg"), F.col("pos").alias("next_pos"))
         pts = pts.join(nxt, on="idx", how="left")
         same_step = (F.col("next_neg") == F.col("neg")) & (F.col("next_pos") == F.col("pos"))
-        pts = pts.where(~F.coalesce(same_step, F.lit(False)))
+        pts = pts.where((F.col("idx") == 1) | ~F.coalesce(same_step, F.lit(False)))
     kept = running_totals(pts, ["idx"], unique=True)
     curve = kept.select(
         F.col("d_before").cast("int").alias("point_minus_one"), "threshold",

@@ -6,9 +6,11 @@ otherwise, or where there is no link, goes on with any product at all.
 
 Going on with any product gives each of them the same amount.  So importance is proportional to
 ``x = 1 + 0.85 * (sum of x(u) / links of u, over the products u that list this one)``, and products
-without links need no treatment of their own: only the final division by the sum sees them.  ``x``
-grows from 1 in every step, and the sum of what is still missing is at most a fixed multiple of the
-last rise, which tells when to stop.
+without links need no treatment of their own: only the final division by the sum sees them.
+
+``x`` grows from 1 in every step, by what the last rise passes on.  If the rises of all products have
+shrunk by a factor, they shrink by it again in every further step.  So the factor and the last rise
+bound what is still missing, and tell when to stop.
 """
 
 from __future__ import annotations
@@ -23,8 +25,6 @@ from quill.sources.tables import read_products
 FOLLOW = 0.85
 #: Greatest relative error of an importance.
 TOLERANCE = 5e-4
-#: Steps between two looks at the sum.
-STEPS = 4
 
 
 def importance(nodes: DataFrame, links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -33,18 +33,15 @@ def importance(nodes: DataFrame, links: DataFrame, tolerance: float = TOLERANCE)
     checkpoint_dir(nodes.sparkSession)
     degrees = links.groupBy("source").agg(F.count("*").alias("links"))
     shares = links.join(degrees, "source").select("source", "target", (FOLLOW / F.col("links")).alias("share")).checkpoint()
-    state = nodes.select("node", F.lit(1.0).alias("x")).checkpoint()
-    total = state.count()
-    missing = FOLLOW ** STEPS / (1 - FOLLOW ** STEPS)
-    while total:
-        for _ in range(STEPS):
-            passed = (shares.join(state, shares["source"] == state["node"]).groupBy(F.col("target").alias("node"))
-                      .agg(F.sum(F.col("share") * F.col("x")).alias("received")))
-            state = state.select("node").join(passed, "node", "left").select(
-                "node", (1 + F.coalesce("received", F.lit(0.0))).alias("x"))
-        state = state.checkpoint()
-        before, total = total, state.agg(F.sum("x")).first()[0]
-        if missing * (total - before) <= tolerance / 2:  # every x is 1 at least
+    state = nodes.select("node", F.lit(1.0).alias("x"), F.lit(1.0).alias("rise")).checkpoint()
+    while True:
+        passed = (shares.join(state, shares["source"] == state["node"]).groupBy(F.col("target").alias("node"))
+                  .agg(F.sum(F.col("share") * F.col("rise")).alias("next")))
+        rise = F.coalesce("next", F.lit(0.0))
+        state = state.join(passed, "node", "left").select(
+            "node", (F.col("x") + rise).alias("x"), rise.alias("rise"), F.try_divide(rise, "rise").alias("factor")).checkpoint()
+        total, factor, most = state.agg(F.sum("x"), F.max("factor"), F.max(F.col("rise") / F.col("x"))).first()
+        if not most or factor < 1 and most * factor / (1 - factor) <= tolerance:
             break
     return state.select("node", (F.col("x") / F.lit(float(total or 1))).alias("importance"))
 

@@ -75,9 +75,10 @@ def require_binary_label(df: DataFrame, label: str = LABEL) -> None:
 
 
 def default_features(cleaned: DataFrame, with_balance: bool = False, with_label: bool = False,
-                     with_brackets: bool = False) -> FeatureTable:
+                     with_brackets: bool = False, keep: list[str] | None = None) -> FeatureTable:
     """Score, income and the indicators of the three categorical attributes (levels fitted
-    on ``cleaned``); optionally the label and income-bracket indicators."""
+    on ``cleaned``); optionally the label and income-bracket indicators.  Columns in ``keep``
+    stay beside the key and the label."""
     levels = encode.fit_levels(cleaned, CATEGORICAL)
     exprs = [("vantage3_score", F.col("vantage3_score"))]
     if with_label:
@@ -88,7 +89,7 @@ def default_features(cleaned: DataFrame, with_balance: bool = False, with_label:
         bracket = income_bracket(F.col("annual_income"))
         present = {r[0] for r in cleaned.select(bracket.alias("b")).distinct().collect()}
         exprs += [(b, (bracket == F.lit(b)).cast("int")) for b in INCOME_BRACKET_LABELS if b in present]
-    keep = [KEY, LABEL] + (["bad_balance"] if with_balance else [])
+    keep = [KEY, LABEL] + (["bad_balance"] if with_balance else []) + (keep or [])
     return _named(cleaned, exprs, keep)
 
 

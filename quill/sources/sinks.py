@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quill.sources.tables import CSV_DIALECT, REVIEW_SCHEMA
+
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> DataFrame:
@@ -43,3 +45,11 @@ def write_nested_json(df: DataFrame, path: str, outer: str, inner: str, value: s
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path)
+
+
+def write_reviews_csv(reviews: DataFrame, path: str, records_per_file: int = 500_000) -> None:
+    """Export reviews as CSV for ``read_reviews_csv``.  A file is read by one task, so their length
+    is bounded.  Load times are written as text, with microseconds and no time zone."""
+    columns = [F.col(f.name).cast("string") if f.name == "loaded_at" else F.col(f.name) for f in REVIEW_SCHEMA.fields]
+    (reviews.select(*columns).write.options(**CSV_DIALECT, maxRecordsPerFile=records_per_file, emptyValue='""')
+     .csv(path))

@@ -1,4 +1,4 @@
-"""Explicit schemas and checked readers for the four input tables.
+"""Explicit schemas and checked readers for the input tables.
 
 Every reader passes an explicit schema to ``spark.read`` so no inference pass runs and a
 drifted file fails fast.  Parquet scans keep predicate pushdown and column pruning: jobs
@@ -7,6 +7,9 @@ select only the columns they need and Catalyst prunes the rest at the scan.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,6 +70,11 @@ RATING_VECTOR_SCHEMA = T.StructType([
     T.StructField("overall", T.DoubleType()),
 ])
 
+SNAPSHOT_DATE_SCHEMA = T.StructType([
+    T.StructField("snapshot_id", T.LongType()),
+    T.StructField("snapshot_date", T.DateType()),
+])
+
 
 class SchemaMismatch(ValueError):
     """Raised when a table lacks a column or stores it with another type."""
@@ -100,7 +108,13 @@ def _read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def read_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return _read_checked(spark, table_path(root, "user_reviews"), REVIEW_SCHEMA)
+    """The review table, or the CSV export ``user_reviews.csv`` where the folder has only that."""
+    try:
+        return _read_checked(spark, table_path(root, "user_reviews"), REVIEW_SCHEMA)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_reviews_csv(spark, f"{root.rstrip('/')}/user_reviews.csv")
 
 
 def read_products(spark: SparkSession, root: str) -> DataFrame:
@@ -115,6 +129,10 @@ def read_rating_vectors(spark: SparkSession, root: str) -> DataFrame:
     return _read_checked(spark, table_path(root, "rating_vectors"), RATING_VECTOR_SCHEMA)
 
 
+def read_snapshot_dates(spark: SparkSession, root: str) -> DataFrame:
+    return _read_checked(spark, table_path(root, "snapshot_dates"), SNAPSHOT_DATE_SCHEMA)
+
+
 def missing_as_null(c: Column) -> Column:
     """NaN becomes NULL so SQL aggregates skip it (Spark orders NaN above every number)."""
     return F.nanvl(c, F.lit(None).cast("double"))
@@ -131,23 +149,25 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+#: How review exports are written as CSV: quotes inside a quoted field are doubled, backslashes and
+#: spaces are ordinary characters, and only a line feed ends a record.
+CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_reviews_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
-    """The review export as a headed CSV file (quoted fields, embedded line breaks).
+    """The review export as CSV, with the very values that ``write_reviews_csv`` was given.
 
-    The schema is explicit, so no inference pass runs.  ``multiLine`` is needed for review
-    texts that contain line breaks; it makes each file one split, so large exports should
-    arrive as many files.  ``loaded_at`` is read as text and cast to ``timestamp_ntz``.
-    ``null_value`` names the export's NULL marker; without one, an empty unquoted field
-    reads as NULL and a quoted empty field as an empty string.
+    An empty field is NULL and a quoted empty one is an empty text.  Spark tells them apart only by
+    a marker that it puts in for the first, so the marker is one that no text can hold by chance.
+    ``null_value`` is for exports of other origin that write a marker of their own for NULL.
+    The schema is explicit, so no inference pass runs.  Texts with line breaks keep a file from being
+    split, so large exports should arrive as many files.
     """
     text_schema = T.StructType([
         T.StructField(f.name, T.StringType() if f.name == "loaded_at" else f.dataType)
         for f in REVIEW_SCHEMA.fields])
-    reader = (spark.read.schema(text_schema)
-              .option("header", True).option("multiLine", True)
-              .option("quote", '"').option("escape", '"').option("mode", "FAILFAST"))
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    raw = reader.csv(path)
+    raw = (spark.read.schema(text_schema).options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", emptyValue="",
+                                                  nullValue=null_value or uuid.uuid4().hex).csv(path))
     return raw.withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz")) \
         .select(*[f.name for f in REVIEW_SCHEMA.fields])

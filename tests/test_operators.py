@@ -64,8 +64,8 @@ def test_roc_auc_and_curve_brute_force(spark, many_buckets):
 
     thresholds = sorted({s for _, s in rows}, reverse=True)
     pts = [(None, 0, 0)] + [(t, sum(1 for n in neg if n >= t), sum(1 for p in pos if p >= t)) for t in thresholds]
-    keep = [0]
-    for i in range(1, len(pts) - 1):
+    keep = [0, 1]  # the highest score's point always stays
+    for i in range(2, len(pts) - 1):
         step = (pts[i][1] - pts[i - 1][1], pts[i][2] - pts[i - 1][2])
         nxt = (pts[i + 1][1] - pts[i][1], pts[i + 1][2] - pts[i][2])
         if step != nxt:
@@ -79,6 +79,13 @@ def test_roc_auc_and_curve_brute_force(spark, many_buckets):
         assert a[2] == pytest.approx(b[2]) and a[3] == pytest.approx(b[3])
 
 
+def test_roc_curve_keeps_the_first_and_last_score(spark):
+    df = spark.createDataFrame([(1, 0.9), (1, 0.8), (1, 0.7), (0, 0.6)], "y int, s double")
+    assert [r["threshold"] for r in metrics.roc_curve(df, "y", "s").orderBy("point").collect()] == [None, 0.9, 0.7, 0.6]
+    df = df.where("y = 1").union(spark.createDataFrame([(0, 0.7)], df.schema))
+    assert [r["threshold"] for r in metrics.roc_curve(df, "y", "s").orderBy("point").collect()] == [None, 0.9, 0.8, 0.7]
+
+
 def test_calibration_bins_are_right_closed(spark):
     rows = [(1.0, 1 / 3), (0.0, 0.34), (1.0, 0.9), (0.0, 0.1)]
     df = spark.createDataFrame(rows, "y double, p double")
