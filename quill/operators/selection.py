@@ -11,137 +11,78 @@ kNN estimator, per feature, over points whose class has at least two members:
 
 with ``d_i`` the distance to the ``k_i = min(k, N_c - 1)``-th nearest same-class
 neighbour and ``m_i`` the number of points (any class, the point itself included)
-closer than ``d_i`` -- or, when ``d_i`` is 0, the points with exactly the same value.
-In one dimension the same-class neighbours are at most ``k`` sorted positions away, so
-``d_i`` comes from an equi-join on the neighbours' positions, and ``m_i`` from counting
-points below two query values, all via the range-bucketed running totals.
+closer than ``d_i``.  Where that neighbour is an equal value, ``d_i`` is 0, and ``k_i`` and
+``m_i`` count the other points of the class and all points with that value; for features of a
+few values the score then is that of their table of counts.
+
+Equal points have equal terms, so everything after the first aggregation works on distinct
+values with their counts: a feature of two values costs two rows per class, however many
+points there are.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from quill.functions.special import chi2_sf_value, digamma
-from quill.operators import ranking
 from quill.operators.ranking import dense_codes, running_totals
 
 
-def _unit(seed: int, salt: int) -> "F.Column":
-    """A repeatable uniform number in (0, 1) per (key, feature)."""
-    h = F.xxhash64(F.lit(seed), F.lit(salt), F.col("key"), F.col("feature"))
-    return (F.pmod(h, F.lit(1 << 52)).cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
-
-
-def scaled_with_jitter(pts: DataFrame, seed: int) -> DataFrame:
-    """Scale each feature by its (population) deviation and add a repeatable Gaussian
-    jitter of 1e-10 * max(1, mean |x|), which breaks ties between equal values."""
-    sd = F.stddev_pop("value")
-    scale = F.when(sd > 0, sd).otherwise(F.lit(1.0))
-    stats = pts.groupBy("feature").agg(scale.alias("_sd"), (F.avg(F.abs("value")) / scale).alias("_m"))
-    gauss = F.sqrt(F.lit(-2.0) * F.log(_unit(seed, 1))) * F.cos(F.lit(2 * math.pi) * _unit(seed, 2))
-    jitter = F.lit(1e-10) * F.greatest(F.lit(1.0), F.col("_m")) * gauss
-    return pts.join(stats, on="feature").withColumn(
-        "value", F.col("value") / F.col("_sd") + jitter).drop("_sd", "_m")
-
-
-def knn_mutual_information(long: DataFrame, key: str = "key", feature: str = "feature",
-                           value: str = "value", label: str = "label", k: int = 3,
-                           jitter_seed: int | None = 0) -> DataFrame:
-    """``(feature, mutual_information)`` in nats for every feature of ``long``.
-
-    With ``jitter_seed`` set, values are scaled and jittered first (see
-    ``scaled_with_jitter``); with ``None`` the raw values are used and ties count as
-    distance zero.
-    """
-    pts = long.select(F.col(key).alias("key"), F.col(feature).alias("feature"),
-                      F.col(value).cast("double").alias("value"), F.col(label).alias("label")) \
-        .where(F.col("value").isNotNull() & F.col("label").isNotNull())
-    if jitter_seed is not None:
-        pts = scaled_with_jitter(pts, jitter_seed)
-    # One row per (feature, class): bounded by features x classes.
-    class_rows = pts.groupBy("feature", "label").agg(F.count(F.lit(1)).alias("nc")).collect()
-    class_n = long.sparkSession.createDataFrame(
-        [(r["feature"], r["label"], r["nc"]) for r in class_rows],
-        StructType([pts.schema["feature"], pts.schema["label"], StructField("nc", LongType())]))
-    largest_class = max((r["nc"] for r in class_rows), default=0)
-    per_feature_n: dict = {}
-    for r in class_rows:
-        per_feature_n[r["feature"]] = per_feature_n.get(r["feature"], 0) + r["nc"]
-    largest_feature = max(per_feature_n.values(), default=0)
-    pts = pts.join(F.broadcast(class_n), on=["feature", "label"]).where(F.col("nc") > 1) \
-        .withColumn("kk", F.least(F.lit(k).cast("bigint"), F.col("nc") - F.lit(1)))
-    # Stages reused by several later steps are persisted once (and released below).
-    held = []
-
-    def hold(df: DataFrame) -> DataFrame:
-        held.append(df.persist(StorageLevel.MEMORY_AND_DISK))
-        return held[-1]
-
-    pts = hold(pts)
-    if largest_class <= ranking.ROWS_PER_BUCKET:
-        # Every class of a feature fits one window partition: the k nearest same-class
-        # neighbours are among the k values on either side in sorted order.
-        w = Window.partitionBy("feature", "label").orderBy("value", "key")
-        near = [F.abs(F.lag("value", j).over(w) - F.col("value")) for j in range(1, k + 1)]
-        near += [F.abs(F.lead("value", j).over(w) - F.col("value")) for j in range(1, k + 1)]
-        ds = F.array_sort(F.filter(F.array(*near), lambda x: x.isNotNull()))
-        radius = hold(pts.select("feature", "label", "key", "value", "nc", "kk", ds.alias("ds"))
-                      .withColumn("d", F.element_at("ds", F.col("kk").cast("int"))).drop("ds"))
-    else:
-        ranked = hold(running_totals(pts, ["value", "key"], ["feature", "label"], unique=True)
-                      .select("feature", "label", "key", "value", "nc", "kk", F.col("d_before").alias("pos")))
-        offsets = F.array(*[F.lit(j) for j in range(-k, k + 1) if j != 0])
-        probes = ranked.select("feature", "label", "key", "value", "nc", "kk", "pos",
-                               F.explode(offsets).alias("j")) \
-            .select("feature", "label", "key", "value", "nc", "kk", (F.col("pos") + F.col("j")).alias("target"))
-        neighbours = ranked.select("feature", "label", F.col("pos").alias("target"),
-                                   F.col("value").alias("nvalue"))
-        dists = probes.join(neighbours, on=["feature", "label", "target"], how="inner") \
-            .groupBy("feature", "label", "key", "value", "nc", "kk") \
-            .agg(F.array_sort(F.collect_list(F.abs(F.col("nvalue") - F.col("value")))).alias("ds"))
-        radius = hold(dists.withColumn("d", F.element_at("ds", F.col("kk").cast("int"))).drop("ds"))
-
-    # Count data points below each query value: flag 0 sorts a query before equal data
-    # (strictly-below count), flag 2 after it (at-or-below count).
-    data = pts.select("feature", "value", F.lit(1).alias("flag"), "key",
-                      F.lit(0).alias("q"), F.lit(1).cast("bigint").alias("wt"))
-    positive = F.col("d") > F.lit(0.0)
-    q_hi = radius.select("feature", (F.col("value") + F.col("d")).alias("value"),
-                         F.when(positive, F.lit(0)).otherwise(F.lit(2)).alias("flag"), "key",
-                         F.lit(1).alias("q"), F.lit(0).cast("bigint").alias("wt"))
-    q_lo = radius.select("feature", (F.col("value") - F.col("d")).alias("value"),
-                         F.when(positive, F.lit(2)).otherwise(F.lit(0)).alias("flag"), "key",
-                         F.lit(2).alias("q"), F.lit(0).cast("bigint").alias("wt"))
-    counted = running_totals(data.unionByName(q_hi).unionByName(q_lo), ["value", "flag", "key"],
-                             ["feature"], weight=F.col("wt"), unique=True,
-                             max_group_rows=3 * largest_feature)
-    queries = counted.where(F.col("q") > 0).groupBy("feature", "key").agg(
-        F.abs(F.sum(F.when(F.col("q") == 1, F.col("w_before")))
-              - F.sum(F.when(F.col("q") == 2, F.col("w_before")))).alias("m"))
-
-    per_point = radius.join(queries, on=["feature", "key"], how="inner")
-    per_feature = per_point.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(digamma(F.col("nc"))).alias("psi_nc"),
-        F.avg(digamma(F.col("m"))).alias("psi_m"))
-    # A point whose k nearest neighbours are all equal to it has every equal point of its class
-    # at distance zero, so k is the number of those.
-    tied = F.col("d") == 0
-    same = (radius.groupBy("feature", "label", "kk", tied.alias("tied"), F.when(tied, F.col("value")).alias("value"))
-            .agg(F.count(F.lit(1)).alias("c")))
-    nearest = F.when(F.col("tied"), F.greatest(F.col("c") - 1, F.lit(1))).otherwise(F.col("kk"))
-    psi_k = same.groupBy("feature").agg((F.sum(F.col("c") * digamma(nearest)) / F.sum("c")).alias("psi_k"))
-    per_feature = per_feature.join(psi_k, "feature")
-    mi = digamma(F.col("n")) + F.col("psi_k") - F.col("psi_nc") - F.col("psi_m")
-    # One row per feature: materialise it, then release the persisted stages.
-    rows = per_feature.select("feature", F.greatest(mi, F.lit(0.0)).alias("mutual_information")).collect()
-    for df in held:
-        df.unpersist()
+def _neighbours(ranked: DataFrame, k: int) -> DataFrame:
+    """Add ``at``, the value of the ``need``-th nearest same-class point with another value.  It is
+    at most ``k`` distinct values away, whose positions are joined."""
+    steps = F.array(*[F.lit(j) for j in range(-k, k + 1) if j])
+    own = ["feature", "label", "value", "c", "nc", "need"]
+    probes = ranked.select(*own, "pos", F.explode(steps).alias("step")).select(
+        *own, (F.col("pos") + F.col("step")).alias("pos"))
+    others = ranked.select("feature", "label", "pos", F.col("value").alias("other"), F.col("c").alias("n"))
+    near = probes.where("need > 0").join(others, ["feature", "label", "pos"]).groupBy(*own).agg(
+        F.array_sort(F.collect_list(F.struct(F.abs(F.col("other") - F.col("value")).alias("d"), "other", "n"))).alias("near"))
+    start = F.struct(F.lit(0).cast("bigint").alias("seen"), F.lit(None).cast("double").alias("at"))
+    reached = F.aggregate("near", start, lambda so_far, x: F.when(so_far["seen"] >= F.col("need"), so_far).otherwise(
+        F.struct((so_far["seen"] + x["n"]).alias("seen"), x["other"].alias("at"))))
+    return near.select(*own, reached["at"].alias("at"))
+
+
+def knn_mutual_information(long: DataFrame, feature: str = "feature", value: str = "value", label: str = "label",
+                           k: int = 3) -> DataFrame:
+    """``(feature, mutual_information)`` in nats for every feature of ``long``; rows without a
+    value or label do not count."""
+    counts = long.select(F.col(feature).alias("feature"), F.col(value).cast("double").alias("value"),
+                         F.col(label).alias("label")).where("value IS NOT NULL AND label IS NOT NULL") \
+        .groupBy("feature", "label", "value").agg(F.count(F.lit(1)).alias("c"))
+    others = F.least(F.lit(k), F.col("w_group") - 1)
+    ranked = running_totals(counts, ["value"], ["feature", "label"], weight=F.col("c"), unique=True).where("w_group > 1") \
+        .select("feature", "label", "value", "c", F.col("w_group").alias("nc"), F.col("d_before").alias("pos"),
+                (others - F.col("c") + 1).alias("need")).persist(StorageLevel.MEMORY_AND_DISK)
+
+    tied = ranked.where("need <= 0").select(
+        "feature", "label", "value", "c", "nc", (F.col("c") - 1).alias("k"), F.lit(2).alias("above"), F.lit(0).alias("below"),
+        F.col("value").alias("high"), F.col("value").alias("low"))
+    d = F.abs(F.col("at") - F.col("value"))
+    apart = _neighbours(ranked, k).select(
+        "feature", "label", "value", "c", "nc", F.least(F.lit(k), F.col("nc") - 1).alias("k"), F.lit(0).alias("above"),
+        F.lit(2).alias("below"), F.when(F.col("at") > F.col("value"), F.col("at")).otherwise(F.col("value") + d).alias("high"),
+        F.when(F.col("at") < F.col("value"), F.col("at")).otherwise(F.col("value") - d).alias("low"))
+    # Both ends of each value's range are sorted among the data, whose flag is 1: an end with a
+    # smaller flag comes before equal values, one with a greater flag after them.
+    ends = F.explode(F.array(F.struct(F.col("high").alias("at"), F.col("above").alias("flag"), F.lit(1).alias("sign")),
+                             F.struct(F.col("low").alias("at"), F.col("below").alias("flag"), F.lit(-1).alias("sign"))))
+    queries = tied.unionByName(apart).select("feature", "label", "value", "c", "nc", "k", ends.alias("end")).select(
+        "feature", "label", "value", "c", "nc", "k", "end.*", F.lit(0).cast("bigint").alias("points"))
+    data = ranked.groupBy("feature", F.col("value").alias("at")).agg(F.sum("c").alias("points")).withColumns(
+        {"flag": F.lit(1), "sign": F.lit(0)})
+    counted = running_totals(queries.unionByName(data, allowMissingColumns=True), ["at", "flag"], ["feature"],
+                             weight=F.col("points"), unique=True)
+    per_value = counted.where("sign <> 0").groupBy("feature", "label", "value", "c", "nc", "k").agg(
+        F.sum(F.col("sign") * F.col("w_before")).alias("m"))
+    mean = lambda x: F.sum(F.col("c") * digamma(F.col(x))) / F.sum("c")
+    score = digamma(F.sum("c")) + mean("k") - mean("nc") - mean("m")
+    # One row per feature: materialise it, then release what was persisted.
+    rows = per_value.groupBy("feature").agg(F.greatest(score, F.lit(0.0)).alias("mutual_information")).collect()
+    ranked.unpersist()
     return long.sparkSession.createDataFrame(rows, "feature string, mutual_information double")
 
 

@@ -137,7 +137,6 @@ def _knn_mi_brute(x, y, k=3):
 
 @pytest.mark.parametrize("bucket_rows", [7, 500_000])
 def test_knn_mutual_information_brute_force(spark, monkeypatch, bucket_rows):
-    # Small buckets take the ranked neighbour-join path, large ones the window path.
     monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", bucket_rows)
     rnd = random.Random(3)
     rows = []
@@ -148,19 +147,21 @@ def test_knn_mutual_information_brute_force(spark, monkeypatch, bucket_rows):
     rows.append((999, "cont", 0.5, 7))  # a singleton class is ignored
     df = spark.createDataFrame(rows, "key long, feature string, value double, label int")
     got = {r["feature"]: r["mutual_information"]
-           for r in selection.knn_mutual_information(df, jitter_seed=None).collect()}
+           for r in selection.knn_mutual_information(df).collect()}
     for f in ("cont", "ties"):
         xs = [v for _, ff, v, _ in rows if ff == f]
         ys = [lab for _, ff, _, lab in rows if ff == f]
         assert got[f] == pytest.approx(_knn_mi_brute(xs, ys), abs=1e-9)
 
 
-def test_jittered_mutual_information_is_repeatable(spark):
-    rows = [(i, "b", float(i % 2), (i // 3) % 2) for i in range(120)]
-    df = spark.createDataFrame(rows, "key long, feature string, value double, label int")
-    a = selection.knn_mutual_information(df).first()["mutual_information"]
-    b = selection.knn_mutual_information(df.repartition(5)).first()["mutual_information"]
-    assert a == pytest.approx(b) and a >= 0.0
+def test_mutual_information_of_many_equal_points(spark):
+    """An indicator scores as its 2 x 2 table says, at any number of points."""
+    rows = spark.range(1_000_000).select(F.lit("f").alias("feature"), (F.col("id") % 2).cast("double").alias("value"),
+                                         ((F.col("id") % 2 + (F.col("id") % 3 == 0).cast("int")) % 2).alias("label"))
+    share = {(r[0], r[1]): r[2] / 1e6 for r in rows.groupBy("value", "label").count().collect()}
+    x, y = ({v: sum(p for key, p in share.items() if key[i] == v) for v in (0, 1)} for i in (0, 1))
+    expected = sum(p * math.log(p / x[a] / y[b]) for (a, b), p in share.items())
+    assert selection.knn_mutual_information(rows).first()["mutual_information"] == pytest.approx(expected, rel=1e-3)
 
 
 def test_chi_square_scores_brute_force(spark):
@@ -214,7 +215,7 @@ def test_mutual_information_of_tied_indicator(spark):
     rows = [(i, "f", float(x), float(y)) for i, (x, y) in enumerate(
         (x, y) for (x, y), n in cells.items() for _ in range(n))]
     long = spark.createDataFrame(rows, "key long, feature string, value double, label double")
-    score = selection.knn_mutual_information(long, jitter_seed=None).first()["mutual_information"]
+    score = selection.knn_mutual_information(long).first()["mutual_information"]
     n = sum(cells.values())
     by_x = {x: sum(v for k, v in cells.items() if k[0] == x) for x in (0, 1)}
     by_y = {y: sum(v for k, v in cells.items() if k[1] == y) for y in (0, 1)}
