@@ -16,9 +16,9 @@ from quill.functions import reviews as rv
 from quill.operators.profile import describe, round_half_even
 from quill.operators.latest import REVIEW_COLUMNS, latest_state
 from quill.operators.ranking import running_max_before
+from quill.sources.deliveries import current_reviews, merge_delivery, next_delivery
 from quill.sources.sinks import write_nested_json, write_table
 from quill.sources.tables import read_reviews
-from quill.sources.versioned import ReviewLog
 
 PROFILE_COLUMNS = ["number_products_rated", "avg_ratings", "reviewing_since", "helpful_votes", "total_votes"]
 LATE_AFTER_SECONDS = 30 * 86400
@@ -69,9 +69,10 @@ def review_ingest(spark: SparkSession, root: str, output: str | None = None) ->
     return accepted_reviews(validated)
 
 
-def review_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def review_quarantine(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The review rows ingest rejects, with the first rule each breaks."""
-    return rejected_reviews(with_validation(read_reviews(spark, root)))
+    result = rejected_reviews(with_validation(read_reviews(spark, root)))
+    return write_table(result, f"{output}/review_quarantine") if output else result
 
 
 # ---------------------------------------------------------------------------------
@@ -87,11 +88,9 @@ def review_latest_state(spark: SparkSession, root: str, output: str | None = Non
     reviews = read_reviews(spark, root)
     if not output:
         return latest_state(reviews)
-    table = ReviewLog(spark, f"{output}/review_latest_state")
-    batch_id = table.next_batch_id()
-    table.append(reviews, batch_id)
-    table.compact(batch_id)
-    return table.current()
+    table = f"{output}/review_latest_state"
+    merge_delivery(reviews, table, next_delivery(spark, table))
+    return current_reviews(spark, table)
 
 
 def resent_reviews(spark: SparkSession, root: str) -> DataFrame:

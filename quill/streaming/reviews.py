@@ -2,20 +2,10 @@
 statistics per product, and count reviews per day while dropping late deliveries.
 
 Every job reads review deliveries with ``readStream`` (explicit schema) from a landing
-folder and processes them with ``foreachBatch``.  Progress is recorded by Structured
-Streaming's checkpoint (source offsets and batch commits); the sinks are made
-idempotent per batch id, so a batch replayed after a stop or an executor loss rewrites
-exactly the same output:
-
-* the review table is merge-on-read: each batch appends only its own winners to
-  ``log/batch_id=<id>`` (``O(batch)`` work), the current table is the latest-wins
-  aggregate of the newest compacted base and the batches after it, and every
-  ``compact_every`` batches a new base ``base/v=<id>`` is written and committed;
-* small derived tables (per-product statistics) are copy-on-write versions
-  ``v=<batch id>`` that become visible with a commit marker; a batch always builds on
-  the newest committed version *older* than itself;
-* per-batch outputs (daily counts, late-rule state) live in ``batch_id=<id>`` folders
-  that a replay overwrites.
+folder and works on what each micro-batch brings, so its cost does not grow with history.
+Structured Streaming's checkpoint records the progress.  Each micro-batch writes one folder
+named after its number, and overwrites it when it is repeated after a stop or a failure, so
+the result is the same as if nothing had happened.
 """
 
 from __future__ import annotations
@@ -24,16 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.functions import reviews as rv
-from quill.plans.reviews.reviews import (REVIEW_COLUMNS, daily_partials, finish_daily, flag_late,
-                                         latest_state, lit_date, lit_ntz)
+from quill.operators.latest import winner_order
+from quill.plans.reviews.reviews import (REVIEW_COLUMNS, daily_partials, finish_daily, flag_late, lit_date,
+                                         lit_ntz)
+from quill.sources.deliveries import current_reviews, merge_delivery, read_deliveries, store_delivery
 from quill.sources.tables import REVIEW_SCHEMA
-from quill.sources.versioned import COMPACT_EVERY, ReviewLog, VersionedTable, product_bucket, read_batches
 
 LATE_AFTER_DAYS = 30
 
 
-def review_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Review deliveries landing as Parquet files, oldest file first."""
+def review_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Review deliveries landing as Parquet files, oldest file first.  ``files_per_batch`` bounds a
+    micro-batch where a backlog is too large for one."""
     reader = spark.readStream.schema(REVIEW_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -42,7 +34,7 @@ def review_stream(spark: SparkSession, landing: str, files_per_batch: int | None
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     """Process every available delivery, then stop (restartable from ``checkpoint``)."""
-    query = (stream.writeStream.foreachBatch(handler)
+    query = (stream.writeStream.foreachBatch(handler).outputMode("update")
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -52,20 +44,12 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 # upsert of the review table
 # ---------------------------------------------------------------------------------
 
-def merge_reviews(stream: DataFrame, table_path: str, checkpoint: str,
-                  compact_every: int = COMPACT_EVERY) -> DataFrame:
+def merge_reviews(stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Upsert every delivery into a table with one current row per (reviewerID, asin);
     the latest delivery wins (see ``latest_state``).  Returns the current table."""
     spark = stream.sparkSession
-    log = ReviewLog(spark, table_path)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            log.compact(batch_id)
-
-    _run(stream, upsert, checkpoint)
-    current = log.view()
+    _run(stream, lambda batch, number: merge_delivery(batch, table_path, number), checkpoint)
+    current = current_reviews(spark, table_path)
     return current if current is not None else spark.createDataFrame([], REVIEW_SCHEMA)
 
 
@@ -82,35 +66,22 @@ def rating_stats(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_reviews"), F.count(r).alias("n_rated"), F.avg(r).alias("mean_rating"))
 
 
-def stream_product_ratings(stream: DataFrame, state_path: str, checkpoint: str) -> DataFrame:
-    """Rating statistics per product over the current version of every review: a
-    re-sent review replaces its earlier version instead of adding to the totals.
+def stream_product_ratings(stream: DataFrame, changes_path: str, checkpoint: str) -> DataFrame:
+    """Rating statistics per product over the current version of every review: a re-sent review
+    replaces its earlier version instead of adding to the totals.
 
-    Per batch, only the products the batch touches are recomputed (from the review log's
-    current rows); the other products' rows carry over unchanged.
+    The engine's keyed state holds each review's current version.  A micro-batch hands on only the
+    ratings that it touched, and the last one handed on for a review is what counts.
     """
     spark = stream.sparkSession
-    reviews = ReviewLog(spark, f"{state_path}/reviews")
-    stats = VersionedTable(spark, f"{state_path}/product_ratings")
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        reviews.append(batch, batch_id)
-        if (batch_id + 1) % COMPACT_EVERY == 0:
-            reviews.compact(batch_id)
-        prev_stats = stats.read(stats.latest_version(below=batch_id))
-        touched = batch.select("asin").distinct()
-        # Only the touched products' current reviews are aggregated, read from their
-        # product buckets alone (at most PRODUCT_BUCKETS values).
-        buckets = [r[0] for r in batch.select(product_bucket(F.col("asin"))).distinct().collect()]
-        current = reviews.view(upto=batch_id, buckets=buckets).join(touched, on="asin", how="left_semi")
-        fresh = rating_stats(current)
-        if prev_stats is not None:
-            fresh = prev_stats.join(touched, on="asin", how="left_anti").unionByName(fresh)
-        stats.write(fresh, batch_id)
-
-    _run(stream, update, checkpoint)
-    current = stats.current()
-    return current if current is not None else spark.createDataFrame([], RATING_STATS_SCHEMA)
+    versions = stream.groupBy("reviewerID", "asin").agg(F.max(winner_order()).alias("version"))
+    touched = versions.select("reviewerID", "asin", F.col("version.overall").alias("overall"))
+    _run(touched, lambda batch, number: store_delivery(batch, changes_path, number), checkpoint)
+    changes = read_deliveries(spark, changes_path)
+    if changes is None:
+        return spark.createDataFrame([], RATING_STATS_SCHEMA)
+    last = changes.groupBy("reviewerID", "asin").agg(F.max(F.struct("delivery", "overall")).alias("last"))
+    return rating_stats(last.select("asin", "last.overall"))
 
 
 # ---------------------------------------------------------------------------------
@@ -148,28 +119,27 @@ def stream_daily_counts(stream: DataFrame, out_path: str, checkpoint: str,
     """Reviews per review day from deliveries in load order, late rows dropped.
 
     The late rule only needs a three-value summary of everything delivered before, kept
-    in ``_state/batch_id=<id>``; per-day partial counts of each batch go to
-    ``counts/batch_id=<id>`` and are summed at the end.
+    for each batch; per-day partial counts of each batch are summed at the end.
     """
     spark = stream.sparkSession
     out = out_path.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        states = read_batches(spark, f"{out}/_state", below=batch_id)
+        states = read_deliveries(spark, f"{out}/late-rule")
         carried = None
         if states is not None:
-            last = states.orderBy(F.col("batch_id").desc()).limit(1).collect()
+            last = states.where(F.col("delivery") < batch_id).orderBy(F.col("delivery").desc()).limit(1).collect()
             if last:
                 carried = last[0].asDict()
         rows = batch.select(*REVIEW_COLUMNS)
         kept = flag_late(rows, carried, late_days).where(~F.col("late"))
-        daily_partials(kept).write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
+        store_delivery(daily_partials(kept), f"{out}/counts", batch_id)
         state = carry_state(rows, carried)
-        spark.createDataFrame([(state["last_loaded"], state["max_below"], state["max_at"])], STATE_SCHEMA) \
-            .write.mode("overwrite").parquet(f"{out}/_state/batch_id={batch_id}")
+        store_delivery(spark.createDataFrame([(state["last_loaded"], state["max_below"], state["max_at"])], STATE_SCHEMA),
+                       f"{out}/late-rule", batch_id)
 
     _run(stream, process, checkpoint)
-    partials = read_batches(spark, f"{out}/counts")
+    partials = read_deliveries(spark, f"{out}/counts")
     if partials is None:
         return spark.createDataFrame([], DAILY_SCHEMA)
     return finish_daily(partials)
