@@ -14,9 +14,6 @@ from pyspark.sql import types as T
 from quill.operators.ranking import running_totals
 
 DESCRIBE_STATS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
-# Spark's exact ``percentile`` keeps every distinct value of a group in one buffer; it is
-# used only below this many (approximately counted) distinct values per group.
-PERCENTILE_BUFFER_LIMIT = 200_000
 DESCRIBE_SCHEMA = ("column_name string, count bigint, mean double, std double, min double, "
                    "q25 double, q50 double, q75 double, max double")
 
@@ -60,9 +57,6 @@ def describe(df: DataFrame, columns: list[str], exact: bool = True, accuracy: in
     """Count, mean, sample deviation, min, quartiles and max for each column, one row per
     column.  Exact quartiles interpolate linearly at position (n - 1) * q; the approximate
     form returns observed values within ``1 / accuracy`` of the requested rank share.
-
-    Exact quartiles use Spark's ``percentile`` when every column has few distinct values
-    (its buffer holds each distinct value), else the distributed ``exact_quantiles``.
     """
     spark = df.sparkSession
     aggs = []
@@ -71,30 +65,19 @@ def describe(df: DataFrame, columns: list[str], exact: bool = True, accuracy: in
         aggs += [F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
                  F.stddev_samp(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"),
                  F.max(v).alias(f"{c}__max")]
-        if exact:
-            aggs.append(F.approx_count_distinct(v).alias(f"{c}__distinct"))
-        else:
+        if not exact:
             aggs.append(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"{c}__qs"))
     moments = df.agg(*aggs).first().asDict()
-    quartiles: dict = {}
-    if not exact:
+    if exact:
+        long = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns
+        ])).alias("r")).select("r.*")
+        quartiles = {r["column_name"]: (r["q0"], r["q1"], r["q2"])
+                     for r in exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75]).collect()}
+    else:
         quartiles = {c: moments[f"{c}__qs"] for c in columns}
-    elif max(moments[f"{c}__distinct"] for c in columns) <= PERCENTILE_BUFFER_LIMIT:
-        row = df.agg(*[F.percentile(F.col(c).cast("double"), [0.25, 0.5, 0.75]).alias(c)
-                       for c in columns]).first()
-        quartiles = {c: row[c] for c in columns}
-    if quartiles or not columns:
-        out = [(c, moments[f"{c}__count"], moments[f"{c}__mean"], moments[f"{c}__std"],
-                moments[f"{c}__min"], *((quartiles.get(c) or [None, None, None])[:3]),
-                moments[f"{c}__max"]) for c in columns]
-        return spark.createDataFrame(out, DESCRIBE_SCHEMA)
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns
-    ])).alias("r")).select("r.*")
-    qs = {r["column_name"]: (r["q0"], r["q1"], r["q2"])
-          for r in exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75]).collect()}
     out = [(c, moments[f"{c}__count"], moments[f"{c}__mean"], moments[f"{c}__std"],
-            moments[f"{c}__min"], *qs.get(c, (None, None, None)), moments[f"{c}__max"]) for c in columns]
+            moments[f"{c}__min"], *(quartiles.get(c) or (None, None, None)), moments[f"{c}__max"]) for c in columns]
     return spark.createDataFrame(out, DESCRIBE_SCHEMA)
 
 

@@ -3,10 +3,11 @@
 ``Window.orderBy(...)`` without ``partitionBy`` moves every row into one task.  The
 helpers here keep the work distributed:
 
-1. rows are assigned to value-range buckets whose boundaries come from a bounded sample
-   of the (distinct) ordering values -- the same idea as ``repartitionByRange``;
-2. per-bucket totals (at most ``max_buckets`` rows per group) are turned into running
-   offsets with a window over that small table;
+1. rows are assigned to value-range buckets, as many as the session has shuffle partitions,
+   whose boundaries come from approximate quantiles of the (distinct) ordering values -- the
+   same idea as ``repartitionByRange``;
+2. per-bucket totals (one row per group and bucket) are turned into running offsets with a
+   window over that small table;
 3. a window partitioned by ``(group, bucket)`` finishes the running totals inside each
    bucket, and the offset is added back.
 
@@ -16,17 +17,13 @@ same however the input is partitioned and if a task is recomputed.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET = "_bucket"
-# Target number of distinct ordering values per bucket, and a bound on the number of
-# bucket boundaries carried in the plan.
-ROWS_PER_BUCKET = 500_000
-MAX_BUCKETS = 4096
+# Relative accuracy (one over it) of the quantiles that bound the buckets, and texts sampled for each.
+QUANTILE_ACCURACY = 20_000
 SAMPLES_PER_BUCKET = 20
 
 
@@ -44,60 +41,19 @@ def _bucket_expr(value: Column, boundaries: list) -> Column:
     return build(0, len(boundaries))
 
 
-GRID = 1024
-QUANTILE_ACCURACY = 20_000
-
-
-def range_boundaries(df: DataFrame, col: str, n_values: int | None = None,
-                     rows_per_bucket: int | None = None,
-                     max_buckets: int | None = None, seed: int = 17) -> list:
-    """Sorted bucket boundaries for ``col`` so each bucket holds about
-    ``rows_per_bucket`` values; empty when one bucket suffices.
-
-    Numeric and temporal columns get the row count and approximate quantiles from one
-    aggregation pass; other types (strings) are counted and then sampled.  Only the
-    boundaries (at most ``max_buckets``) reach the driver.
-    """
-    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
-    max_buckets = max_buckets or MAX_BUCKETS
-    dtype = df.schema[col].dataType
-    if isinstance(dtype, (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)) \
-            and n_values is None:
-        grid = min(GRID, max_buckets)
-        probs = [i / grid for i in range(1, grid)]
-        row = df.agg(F.count(F.col(col)).alias("n"),
-                     F.percentile_approx(F.col(col), probs, QUANTILE_ACCURACY).alias("q")).first()
-        n_values = row["n"]
-        n_buckets = int(min(grid, max(1, math.ceil(n_values / rows_per_bucket))))
-        if n_buckets <= 1 or not row["q"]:
-            return []
-        qs = row["q"]
-        cuts = []
-        for i in range(1, n_buckets):
-            v = qs[min(len(qs) - 1, int(i * len(qs) / n_buckets))]
-            if not cuts or v > cuts[-1]:
-                cuts.append(v)
-        return cuts
-    if n_values is None:
-        n_values = df.count()
-    n_buckets = int(min(max_buckets, max(1, math.ceil(n_values / rows_per_bucket))))
-    if n_buckets <= 1:
-        return []
-    want = n_buckets * SAMPLES_PER_BUCKET
-    # Expected sample size ``want``; the limit is only a hard bound on what is collected.
-    fraction = min(1.0, want / max(n_values, 1))
-    sample = [r[0] for r in df.select(col).where(F.col(col).isNotNull())
-              .sample(fraction=fraction, seed=seed).limit(2 * want).collect()]
-    sample.sort()
-    if not sample:
-        return []
-    step = len(sample) / n_buckets
-    cuts = []
-    for i in range(1, n_buckets):
-        v = sample[min(len(sample) - 1, int(i * step))]
-        if not cuts or v > cuts[-1]:
-            cuts.append(v)
-    return cuts
+def range_boundaries(df: DataFrame, col: str) -> list:
+    """Sorted boundaries that deal the values of ``col`` evenly to one bucket for each shuffle
+    partition.  Numbers and times are cut at approximate quantiles; texts, which have none in
+    Spark, at those of a sample.  Only the boundaries or the sample reach the driver."""
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if isinstance(df.schema[col].dataType, (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)):
+        shares = [i / buckets for i in range(1, buckets)]
+        cuts = df.agg(F.percentile_approx(col, shares, QUANTILE_ACCURACY)).first()[0] if shares else []
+    else:
+        share = min(1.0, buckets * SAMPLES_PER_BUCKET / max(1, df.count()))
+        sample = sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).sample(fraction=share, seed=17).collect())
+        cuts = [sample[i * len(sample) // buckets] for i in range(1, buckets)] if sample else []
+    return sorted(set(cuts or []))
 
 
 def running_totals(df: DataFrame, order_cols: list[str], group_cols: list[str] | None = None,
@@ -129,10 +85,7 @@ def running_totals(df: DataFrame, order_cols: list[str], group_cols: list[str] |
             w.alias("w"), *[F.sum(c).alias(c) for c in extra])
     sums = ["w", *extra]
 
-    boundaries = range_boundaries(agg, first)
-    if not boundaries:
-        return _single_bucket(agg, order_cols, group_cols, sums)
-    agg = agg.withColumn(BUCKET, _bucket_expr(F.col(first), boundaries))
+    agg = agg.withColumn(BUCKET, _bucket_expr(F.col(first), range_boundaries(agg, first)))
 
     totals = agg.groupBy(*group_cols, BUCKET).agg(
         F.count(F.lit(1)).alias("_bd"), *[F.sum(c).alias(f"_b_{c}") for c in sums])
@@ -160,22 +113,6 @@ def running_totals(df: DataFrame, order_cols: list[str], group_cols: list[str] |
     return out.drop(*helper)
 
 
-def _single_bucket(agg: DataFrame, order_cols: list[str], group_cols: list[str],
-                   sums: list[str]) -> DataFrame:
-    """All values of a group fit one bucket (at most ``ROWS_PER_BUCKET``): one window."""
-    grp = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
-    within = grp.orderBy(*order_cols)
-    prior = within.rowsBetween(Window.unboundedPreceding, -1)
-    out = agg.withColumns({
-        "d_before": F.row_number().over(within) - F.lit(1),
-        "d_group": F.count(F.lit(1)).over(grp),
-        **{f"{c}_before": F.coalesce(F.sum(c).over(prior), F.lit(0)) for c in sums},
-        **{f"{c}_group": F.sum(c).over(grp) for c in sums},
-    })
-    return (out.withColumn("w_after", F.col("w_group") - F.col("w_before") - F.col("w"))
-            .withColumn("d_after", F.col("d_group") - F.col("d_before") - F.lit(1)))
-
-
 def dense_codes(df: DataFrame, col: str, group_cols: list[str] | None = None,
                 code_col: str = "code") -> DataFrame:
     """Zero-based rank of each distinct non-NULL value among the sorted distinct values."""
@@ -188,16 +125,11 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str) -> DataFra
     """For each distinct ``order_col`` value: the maximum of ``value_col`` over rows with a
     strictly smaller ordering value (NULL when there is none).
 
-    Same scheme as ``running_totals``: per-value maxima, range buckets from a bounded
-    sample, a prefix maximum over the (small) bucket table and a window inside buckets.
+    Same scheme as ``running_totals``: per-value maxima, range buckets, a prefix maximum over the (small) bucket table and a window inside buckets.
     """
     per_value = df.where(F.col(order_col).isNotNull()).groupBy(order_col).agg(
         F.max(value_col).alias("_vmax"))
-    boundaries = range_boundaries(per_value, order_col)
-    if not boundaries:
-        prior = Window.partitionBy(F.lit(0)).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-        return per_value.select(order_col, F.max("_vmax").over(prior).alias("max_before"))
-    keyed = per_value.withColumn(BUCKET, _bucket_expr(F.col(order_col), boundaries))
+    keyed = per_value.withColumn(BUCKET, _bucket_expr(F.col(order_col), range_boundaries(per_value, order_col)))
     buckets = keyed.groupBy(BUCKET).agg(F.max("_vmax").alias("_bmax"))
     prior_buckets = Window.partitionBy(F.lit(0)).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = buckets.select(BUCKET, F.max("_bmax").over(prior_buckets).alias("_off"))

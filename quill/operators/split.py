@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from quill.operators.ranking import running_totals
 
 HASH = "_split_hash"
-MAX_HASH_BITS = 16
-ROWS_PER_HASH_BUCKET = 200_000
+# Hash ranges whose rows are counted to find the one that holds the cut: two to this power.
+HASH_BITS = 12
 
 
 def seeded_hash(seed: int, key: Column) -> Column:
@@ -45,12 +45,7 @@ def exact_test_predicate(df: DataFrame, key: str, test_share: float, seed: int)
         return F.lit(False)
     if k >= n:
         return F.lit(True)
-    bits = int(min(MAX_HASH_BITS, max(0, math.ceil(math.log2(max(1.0, n / ROWS_PER_HASH_BUCKET))))))
-    if bits == 0:
-        bucket = F.lit(0)
-    else:
-        bucket = F.shiftright(h, 64 - bits)
-    keyed = df.select(h.alias(HASH), F.col(key).alias("_k"), bucket.alias("_b"))
+    keyed = df.select(h.alias(HASH), F.col(key).alias("_k"), F.shiftright(h, 64 - HASH_BITS).alias("_b"))
     counts = sorted((r["_b"], r["n"]) for r in keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("n")).collect())
     before = 0
     cut_bucket, remaining = None, None

@@ -7,8 +7,8 @@ Design notes for large catalogues:
   product (a tenth of all reviews) is collapsed by partial aggregation on every
   partition and never forms a skewed join key.
 * Also-viewed features depend only on the list itself, so they are computed once per
-  distinct list and joined back on the list value -- no surrogate row ids, and exact
-  copies of a product row share the work.  Neighbour lookups join the exploded edges
+  distinct list and joined back on a digest of the list, so its entries do not carry the
+  whole list through the shuffles, and exact copies of a product row share the work.  Neighbour lookups join the exploded edges
   to a one-row-per-asin price table; adaptive execution broadcasts that table when it
   is small and splits skewed partitions (popular neighbours) when it is not.
 * Fill statistics are one-row aggregates, applied as literals.
@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 
 from quill.functions import catalog as cat
 from quill.functions.reviews import rating
-from quill.operators.joins import lookup_join
-from quill.operators.profile import (PERCENTILE_BUFFER_LIMIT, case_counts, exact_quantiles,
-                                     summary_record)
+from quill.operators.profile import case_counts, exact_quantiles, summary_record
 from quill.sources.sinks import save_summary, write_table
 from quill.sources.tables import missing_as_null, read_products, read_reviews
 
 LIST = "_also_viewed"
+LIST_KEY = "_also_viewed_digest"
 
 
 # ---------------------------------------------------------------------------------
@@ -118,9 +117,16 @@ def price_lookup(products: DataFrame) -> DataFrame:
         F.sum(p).alias("price_sum"), F.count(p).alias("price_n"), F.avg(p).alias("price_mean"))
 
 
-def neighbour_edges(lists: DataFrame) -> DataFrame:
-    """``(list, position, viewed_asin)`` for every entry of every distinct list."""
-    return lists.select(LIST, F.posexplode(LIST).alias("position", "viewed_asin"))
+def with_lists(products: DataFrame) -> DataFrame:
+    """Every product row with its also-viewed list and a digest of it; both NULL without a list."""
+    listed = products.withColumn(LIST, cat.related_list(F.col("related")))
+    return listed.withColumn(LIST_KEY, F.unhex(F.sha2(F.to_json(LIST), 256)))
+
+
+def neighbour_edges(rows: DataFrame) -> DataFrame:
+    """``(list digest, viewed_asin)`` for every entry of every distinct list."""
+    lists = rows.where(F.col(LIST).isNotNull()).groupBy(LIST_KEY).agg(F.first(LIST).alias(LIST))
+    return lists.select(LIST_KEY, F.explode(LIST).alias("viewed_asin"))
 
 
 def also_viewed_price_features(products: DataFrame) -> DataFrame:
@@ -129,15 +135,14 @@ def also_viewed_price_features(products: DataFrame) -> DataFrame:
     The mean counts every occurrence of an entry and every priced catalogue row of that
     entry; dangling entries and unpriced rows add nothing but count in the length.
     """
-    rows = products.withColumn(LIST, cat.related_list(F.col("related")))
-    lists = rows.select(LIST).where(F.col(LIST).isNotNull()).distinct()
-    edges = neighbour_edges(lists)
+    rows = with_lists(products)
+    edges = neighbour_edges(rows)
     prices = price_lookup(products).withColumnRenamed("asin", "viewed_asin")
-    looked_up = lookup_join(edges, prices, "viewed_asin", "left")
-    per_list = looked_up.groupBy(LIST).agg(
+    looked_up = edges.join(prices, "viewed_asin", "left")
+    per_list = looked_up.groupBy(LIST_KEY).agg(
         (F.sum("price_sum") / F.sum("price_n")).alias("meanPriceAlsoViewed"))
-    out = rows.join(per_list, on=LIST, how="left")
-    return out.withColumn("countAlsoViewed", F.array_size(F.col(LIST)).cast("int")).drop(LIST)
+    out = rows.join(per_list, on=LIST_KEY, how="left")
+    return out.withColumn("countAlsoViewed", F.array_size(F.col(LIST)).cast("int")).drop(LIST, LIST_KEY)
 
 
 def also_viewed_prices(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -169,7 +174,7 @@ def also_viewed_edges(spark: SparkSession, root: str) -> DataFrame:
     lookup = price_lookup(products).select(
         F.col("asin").alias("viewed_asin"), F.lit(True).alias("found"),
         F.col("price_mean").alias("viewed_price"))
-    return lookup_join(edges, lookup, "viewed_asin", "left").select(
+    return edges.join(lookup, "viewed_asin", "left").select(
         "asin", F.col("position").cast("int"), "viewed_asin",
         F.coalesce(F.col("found"), F.lit(False)).alias("found"), "viewed_price")
 
@@ -191,18 +196,17 @@ def also_viewed_in_degree(spark: SparkSession, root: str) -> DataFrame:
 
 def also_viewed_rating_features(products: DataFrame, ratings: DataFrame) -> DataFrame:
     """Add ``meanRatingAlsoViewed`` and ``n_rated_neighbours`` to every product row."""
-    rows = products.withColumn(LIST, cat.related_list(F.col("related")))
-    lists = rows.select(LIST).where(F.col(LIST).isNotNull()).distinct()
-    edges = neighbour_edges(lists)
+    rows = with_lists(products)
+    edges = neighbour_edges(rows)
     rated = ratings.where(F.col("meanRating").isNotNull()).select(
         F.col("asin").alias("viewed_asin"), "meanRating")
-    per_list = lookup_join(edges, rated, "viewed_asin", "left").groupBy(LIST).agg(
+    per_list = edges.join(rated, "viewed_asin", "left").groupBy(LIST_KEY).agg(
         F.avg("meanRating").alias("meanRatingAlsoViewed"),
         F.count("meanRating").cast("int").alias("n_rated_neighbours"))
-    out = rows.join(per_list, on=LIST, how="left")
+    out = rows.join(per_list, on=LIST_KEY, how="left")
     # An empty list has no edges: mean NULL, zero rated neighbours.
     n = F.when(F.col(LIST).isNotNull(), F.coalesce(F.col("n_rated_neighbours"), F.lit(0)))
-    return out.withColumn("n_rated_neighbours", n.cast("int")).drop(LIST)
+    return out.withColumn("n_rated_neighbours", n.cast("int")).drop(LIST, LIST_KEY)
 
 
 def also_viewed_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -320,16 +324,11 @@ def price_by_category(spark: SparkSession, root: str) -> DataFrame:
     base = [F.count(F.lit(1)).alias("n_rows"), F.count("price").alias("n_priced"),
             F.avg("price").alias("mean_price"), F.min("price").alias("min_price"),
             F.max("price").alias("max_price")]
-    widest = flat.groupBy(*keys).agg(F.approx_count_distinct("price").alias("d")).agg(F.max("d")).first()[0]
-    columns = ["category", "n_rows", "n_priced", "mean_price", "median_price", "min_price", "max_price"]
-    if (widest or 0) <= PERCENTILE_BUFFER_LIMIT:
-        # Few distinct prices per category: the exact median's buffer is bounded.
-        return flat.groupBy(*keys).agg(*base, F.median("price").cast("double").alias("median_price")) \
-            .select(*columns)
     stats = flat.groupBy(*keys).agg(*base)
     medians = exact_quantiles(flat, ["_null", "_g"], "price", [0.5]).select(
         "_null", "_g", F.col("q0").cast("double").alias("median_price"))
-    return stats.join(medians, on=["_null", "_g"], how="left").select(*columns)
+    return stats.join(medians, on=["_null", "_g"], how="left").select(
+        "category", "n_rows", "n_priced", "mean_price", "median_price", "min_price", "max_price")
 
 
 def sales_rank_category_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -344,13 +343,12 @@ def orphan_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Review asins naming no catalogue product, with their review and reviewer counts."""
     reviews = read_reviews(spark, root)
     products = read_products(spark, root)
-    # The orphan keys come from the distinct keys, so a popular product is one row there; only
-    # the orphans' own reviews are then counted.
-    keys = lookup_join(reviews.select("asin").distinct(), products.select("asin").distinct(), "asin", "left_anti")
-    pairs = (lookup_join(reviews, keys, "asin", "left_semi")
-             .groupBy("asin", "reviewerID").agg(F.count(F.lit(1)).alias("n")))
-    return pairs.groupBy("asin").agg(
+    # One row for each reviewer and product, then one for each product: a popular product is summed
+    # up before it meets the catalogue.
+    pairs = reviews.groupBy("asin", "reviewerID").agg(F.count(F.lit(1)).alias("n"))
+    per_product = pairs.groupBy("asin").agg(
         F.sum("n").cast("bigint").alias("n_reviews"), F.count(F.lit(1)).alias("n_reviewers"))
+    return per_product.join(products.select("asin"), "asin", "left_anti")
 
 
 def category_rating_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from quill.functions.credit import income_bracket, is_assessed
 from quill.operators import encode, metrics, split
-from quill.operators.joins import lookup_join
 from quill.operators.profile import describe as describe_columns
 from quill.operators.profile import null_profile
 from quill.operators.ranking import dense_codes, running_totals
@@ -197,7 +196,7 @@ def income_ranking(spark: SparkSession, root: str) -> DataFrame:
     cleaned = clean(read_credit(spark, root)).select("snapshot_id", "annual_income")
     ranks = running_totals(cleaned, ["annual_income"]).select(
         "annual_income", (F.col("w_after") + F.lit(1)).cast("bigint").alias("income_rank"))
-    return lookup_join(cleaned, ranks, "annual_income", "left").select(
+    return cleaned.join(ranks, "annual_income", "left").select(
         "snapshot_id", "annual_income", "income_rank")
 
 

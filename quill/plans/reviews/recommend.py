@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from quill.functions.catalog import related_list
 from quill.functions.reviews import rating
-from quill.operators.joins import lookup_join
 from quill.operators.latest import latest_state
 from quill.operators.ranking import dense_codes
 from quill.session import checkpoint_dir
@@ -31,7 +30,7 @@ def candidates(reviewed: DataFrame, products: DataFrame) -> DataFrame:
     known = listed.join(rated.select(F.col("asin").alias("other")).distinct(), "other", "left_semi")
     # One row for each product, so that a popular product's reviews meet a single lookup row.
     lists = known.groupBy("asin").agg(F.collect_set("other").alias("others"))
-    found = lookup_join(rated.select("reviewerID", "asin"), lists, "asin", "inner").select(
+    found = rated.select("reviewerID", "asin").join(lists, "asin").select(
         "reviewerID", F.explode("others").alias("asin")).distinct()
     return found.join(reviewed.select("reviewerID", "asin"), ["reviewerID", "asin"], "left_anti")
 
@@ -51,7 +50,7 @@ def top_rated(rated: DataFrame, pairs: DataFrame, most: int = MOST, rank: int =
     products = dense_codes(rated, "asin", code_col="product").checkpoint()
 
     def coded(rows: DataFrame) -> DataFrame:
-        return lookup_join(lookup_join(rows, reviewers, "reviewerID", "inner"), products, "asin", "inner")
+        return rows.join(reviewers, "reviewerID").join(products, "asin")
 
     model = ALS(rank=rank, maxIter=rounds, regParam=penalty, seed=seed, userCol="reviewer", itemCol="product",
                 ratingCol="difference").fit(

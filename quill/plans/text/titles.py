@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from quill.functions.catalog import title_tokens as tokenize
 from quill.operators.encode import frequency_index
-from quill.operators.joins import lookup_join
 from quill.plans.catalog.products import flatten
 from quill.sources.sinks import save_summary, write_table
 from quill.sources.tables import read_products
@@ -32,7 +31,6 @@ VECTOR_SIZE = 16
 MIN_COUNT = 100
 WINDOW = 5
 SEED = 102
-PARTITIONS = 4
 TOP_K = 10
 
 
@@ -67,13 +65,14 @@ def title_vocabulary(spark: SparkSession, root: str, min_count: int = MIN_COUNT,
 
 
 def fit_word_vectors(docs: DataFrame, min_count: int = MIN_COUNT, seed: int = SEED,
-                     partitions: int = PARTITIONS):
+                     partitions: int | None = None):
     """Skip-gram vectors (size 16, window 5, one pass); None when no token reaches
-    ``min_count`` (the estimator cannot fit an empty vocabulary)."""
+    ``min_count`` (the estimator cannot fit an empty vocabulary).  Training runs in as many
+    partitions as the titles have, unless told otherwise."""
     if vocabulary(docs, min_count).limit(1).count() == 0:
         return None
     w2v = Word2Vec(vectorSize=VECTOR_SIZE, minCount=min_count, windowSize=WINDOW, maxIter=1,
-                   seed=seed, numPartitions=partitions, inputCol="tokens", outputCol="_w2v")
+                   seed=seed, numPartitions=partitions or docs.rdd.getNumPartitions(), inputCol="tokens", outputCol="_w2v")
     return w2v.fit(docs.select("tokens"))
 
 
@@ -164,13 +163,13 @@ def title_vectors(spark: SparkSession, root: str, min_count: int = MIN_COUNT,
         result = docs.select("asin", zeros.alias("title_vector"))
     else:
         vectors = model.getVectors().select(F.col("word").alias("token"), F.col("vector"))
-        titles = docs.select("title", "tokens").distinct()
-        tokens = titles.select("title", F.explode("tokens").alias("token"))
-        means = lookup_join(tokens, vectors, "token", "inner").groupBy("title").agg(
-            Summarizer.mean(F.col("vector")).alias("m"))
-        per_title = means.select("title", vector_to_array("m").alias("title_vector"))
-        result = docs.join(per_title, on="title", how="left").select(
-            "asin", F.coalesce(F.col("title_vector"), zeros).alias("title_vector"))
+        # Titles with the same tokens share one vector, whatever their letter case was.
+        keyed = docs.withColumn("_title", F.sha2(F.to_json("tokens"), 256))
+        tokens = keyed.groupBy("_title").agg(F.first("tokens").alias("tokens")).select("_title", F.explode("tokens").alias("token"))
+        means = tokens.join(vectors, "token").groupBy("_title").agg(
+            vector_to_array(Summarizer.mean(F.col("vector"))).alias("title_vector"))
+        result = keyed.join(means, "_title", "left").select(
+            "asin", F.coalesce("title_vector", zeros).alias("title_vector"))
     if output:
         result = write_table(result, f"{output}/title_vectors")
     return result

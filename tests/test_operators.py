@@ -9,13 +9,7 @@ from quill.functions.special import chi2_sf_value, digamma
 from quill.operators import metrics, ranking, selection, split
 
 
-@pytest.fixture
-def many_buckets(monkeypatch):
-    """Force the range-bucketed path even on tiny inputs."""
-    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 7)
-
-
-def test_running_totals_match_brute_force(spark, many_buckets):
+def test_running_totals_match_brute_force(spark):
     rnd = random.Random(5)
     # Made-up grouped values with ties, NULLs and a hot value.
     rows = [(rnd.choice(["a", "b", "c"]), rnd.choice([None, 1.0, 2.0, 2.0, 3.5] + [rnd.random() for _ in range(3)]))
@@ -32,7 +26,7 @@ def test_running_totals_match_brute_force(spark, many_buckets):
             assert got[(g, v)] == expect
 
 
-def test_dense_codes_on_strings(spark, many_buckets):
+def test_dense_codes_on_strings(spark):
     # Made-up codes with case and space variants.
     vals = ["CA", "ca", " CA", "NY", "TX", "XX", "ny", "CA", None] * 5
     df = spark.createDataFrame([(v,) for v in vals], "s string")
@@ -51,7 +45,7 @@ def test_exact_split_size_and_independence(spark):
     assert a.exceptAll(c).count() > 0
 
 
-def test_roc_auc_and_curve_brute_force(spark, many_buckets):
+def test_roc_auc_and_curve_brute_force(spark):
     rnd = random.Random(11)
     rows = [(float(rnd.randint(0, 1)), float(rnd.randint(0, 12))) for _ in range(200)]
     df = spark.createDataFrame(rows, "y double, s double")
@@ -135,9 +129,7 @@ def _knn_mi_brute(x, y, k=3):
     return max(0.0, psi(n) + np.mean(terms_k) - np.mean(terms_nc) - np.mean(terms_m))
 
 
-@pytest.mark.parametrize("bucket_rows", [7, 500_000])
-def test_knn_mutual_information_brute_force(spark, monkeypatch, bucket_rows):
-    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", bucket_rows)
+def test_knn_mutual_information_brute_force(spark):
     rnd = random.Random(3)
     rows = []
     for key in range(150):
@@ -182,7 +174,7 @@ def test_chi_square_scores_brute_force(spark):
         assert got[f][1] == pytest.approx(math.erfc(math.sqrt(chi2 / 2)))
 
 
-def test_exact_quantiles_match_numpy(spark, many_buckets):
+def test_exact_quantiles_match_numpy(spark):
     from quill.operators.profile import exact_quantiles
     rnd = random.Random(21)
     # Made-up grouped values with ties, a hot value, NULLs and a one-value group.
@@ -196,19 +188,6 @@ def test_exact_quantiles_match_numpy(spark, many_buckets):
         assert got[g] == pytest.approx(tuple(expect))
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_anti", "left_semi"])
-def test_lookup_join_splits_hot_keys(spark, how):
-    from quill.operators.joins import hot_keys, lookup_join
-    # Made-up rows: one key holds most rows, some keys are missing from the lookup, one is NULL.
-    big = spark.createDataFrame([("hot", i) for i in range(300)] + [(f"k{i % 7}", i) for i in range(50)]
-                                + [(None, 1), ("gone", 2)], "k string, v int")
-    lookup = spark.createDataFrame([("hot", 1.5), ("k1", 2.5), ("k3", None)], "k string, x double")
-    assert hot_keys(big, "k", hot_key_rows=100) == ["hot"]
-    got = lookup_join(big, lookup, "k", how, hot_key_rows=100, split_hot_keys=True)
-    plain = big.join(lookup, on="k", how=how)
-    assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
-
-
 def test_mutual_information_of_tied_indicator(spark):
     """Exact ties: the score approaches the value of the 2 x 2 table."""
     cells = {(0, 0): 900, (0, 1): 300, (1, 0): 200, (1, 1): 600}
