@@ -1,10 +1,10 @@
 """Main text of web pages.
 
-A page's markup says what most blocks are: navigation, forms, adverts and the like are left
-out, and where a page has an ``article`` or ``main`` element its text is inside.  Where there is
-none, template lines are found by comparison: pages are ordered by URL within their host, each
-is laid beside its neighbour, and the lines of their longest common subsequence are deleted.
-Lines inside an article are kept even if the neighbour has them, since sites publish copies.
+A page's markup says what many blocks are: navigation, forms, adverts and the like are left out.
+The other template lines are found by comparison: pages are ordered by URL within their host,
+each is laid beside its neighbour, and the lines of their longest common subsequence are deleted.
+Only lines inside an ``article`` or ``main`` element are kept even if the neighbour has them,
+since sites publish copies.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quill.llm.text import read_table, whole_text
 
 # Elements whose content is never shown as text, and those that hold no content.
-RAW = "script style noscript template textarea title svg iframe object select math canvas audio video"
+RAW = "script style noscript template textarea title svg iframe object select canvas audio video"
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements inside a line of text; all others begin and end a block.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp "
@@ -58,22 +58,25 @@ def blocks(html: str) -> list[tuple[str, bool]]:
     parts: list[str] = []
     open_tags: list[tuple[str, list[bool]]] = []  # with whether the element surrounds the text
     around: list[list[bool]] = []  # those of the open elements that do
-    count = Counter()  # of open articles
+    count = Counter()  # of open elements by name, and of those that hold the main text
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            found.append((text, count["main"] > 0, around[:]))
+            found.append((text, count["in main"] > 0, around[:]))
 
     def close(tags: set[str], until: int = 0) -> None:
         """Close the innermost of these elements with all that is open in it."""
+        if not any(count[tag] for tag in tags):
+            return
         for i in range(len(open_tags) - 1, until - 1, -1):
             if open_tags[i][0] in tags:
                 for name, surrounds in reversed(open_tags[i:]):
                     if surrounds[0]:
                         around.pop()
-                    count["main"] -= name in MAIN
+                    count["in main"] -= name in MAIN
+                    count[name] -= 1
                 del open_tags[i:]
                 return
 
@@ -98,7 +101,8 @@ def blocks(html: str) -> list[tuple[str, bool]]:
             open_tags.append((tag, [_surrounds(tag, markup[4])]))
             if open_tags[-1][1][0]:
                 around.append(open_tags[-1][1])
-            count["main"] += tag in MAIN
+            count["in main"] += tag in MAIN
+            count[tag] += 1
     parts.append(html[at:])
     end_block()
     return [(text, inside) for text, inside, outer in found if not any(surrounds[0] for surrounds in outer)]
@@ -129,11 +133,9 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
 
 
 def main_text(page: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> str:
-    if any(inside for _, inside in page):
-        return " ".join(text for text, inside in page if inside)
-    lines = [text for text, _ in page]
-    shared = common_lines(lines, [text for text, _ in neighbour]) if neighbour else set()
-    return " ".join(text for i, text in enumerate(lines) if i not in shared)
+    """The page's text without the lines that it shares with its neighbour outside of articles."""
+    shared = common_lines([text for text, _ in page], [text for text, _ in neighbour]) if neighbour else set()
+    return " ".join(text for i, (text, inside) in enumerate(page) if inside or i not in shared)
 
 
 def _in_url_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -9,6 +9,7 @@ length of the profile where it is missing.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,9 @@ PROFILE = 400
 SAMPLE = 600
 UNKNOWN = "und"
 
-_not_letters = re.compile(r"[\W\d_]+")
+# Characters such as fractions and Roman numerals count as word characters, but are no letters.
+_numbers = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+_not_letters = re.compile(rf"[\W_{_numbers}]+")
 
 
 def sequences(text: str) -> tuple[np.ndarray, np.ndarray]:

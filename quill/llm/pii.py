@@ -10,6 +10,7 @@ whole, so a span across a border is found once.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -247,6 +248,18 @@ def tagged_spans(texts: list[str], tagger: Tagger, batch: int = 1024) -> list[li
     return found
 
 
+def _apart(guessed: list[Span], sure: list[Span]) -> list[Span]:
+    """The guessed spans that overlap none of the sure ones."""
+    starts, ends = [], []
+    for start, end, _ in sorted(sure):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return [g for g in guessed if not (i := bisect_left(starts, g[1])) or ends[i - 1] <= g[0]]
+
+
 def personal_data(text: Column, tagger: Tagger | None) -> Column:
     """Array of the spans of personal data in each text: ``kind``, ``start`` and ``end`` in
     characters, and whether the ``strict`` patterns found it.  The tagger only adds spans that
@@ -259,7 +272,7 @@ def personal_data(text: Column, tagger: Tagger | None) -> Column:
         more = tagged_spans(texts, tagger) if tagger else [[] for _ in texts]
         out = []
         for sure, guessed in zip(strict, more, strict=True):
-            new = [g for g in guessed if not any(g[0] < s[1] and s[0] < g[1] for s in sure)]
+            new = _apart(guessed, sure)
             both = [(*s, True) for s in sure] + [(*g, False) for g in new]
             both.sort(key=lambda s: (s[0], KINDS.index(s[2])))
             out.append([{"kind": k, "start": a, "end": b, "strict": s} for a, b, k, s in both])
@@ -270,16 +283,23 @@ def personal_data(text: Column, tagger: Tagger | None) -> Column:
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; of overlapping spans, the
-    parts that an earlier one covers are replaced once."""
-    steps = F.aggregate(
-        spans, F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
-        lambda state, s: F.struct(
-            F.concat(state["done"], F.when(s["start"] >= state["at"], F.concat(
-                F.substr(text, state["at"] + 1, s["start"] - state["at"]), F.lit("<"), s["kind"], F.lit(">")))
-                .otherwise("")).alias("done"),
-            F.greatest(state["at"], s["end"]).alias("at")))
-    return F.when(F.size(spans) == 0, text).otherwise(
-        F.concat(steps["done"], F.substr(text, steps["at"] + 1, F.char_length(text))))
+    parts that an earlier one covers are replaced once.  NULL stays NULL."""
+
+    @F.pandas_udf("string")
+    def replaced(texts: pd.Series, found: pd.Series) -> pd.Series:
+        out = []
+        for text, some in zip(texts, found, strict=True):
+            if text is not None and some is not None and len(some):
+                parts, at = [], 0
+                for span in some:
+                    if span["start"] >= at:
+                        parts += [text[at:span["start"]], f"<{span['kind']}>"]
+                    at = max(at, span["end"])
+                text = "".join([*parts, text[at:]])
+            out.append(text)
+        return pd.Series(out, dtype=object)
+
+    return replaced(text, spans)
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -87,6 +87,7 @@ def site_adjusted(docs: DataFrame, chance: str, host: str, path: str,
 def document_quality(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
     """Quality of every document; its source is the host, its language the path on it."""
     docs, labels = (read_table(spark, root, t) for t in ("documents", "labels"))
+    docs = docs.select("doc_id", "text", "source", "lang")  # other columns may have a label's name
     taught = labelled_sample(labels, "doc_id", "quality", SAMPLE)
     factors = learn_quality(docs.join(F.broadcast(taught.select("doc_id", "quality")), "doc_id"),
                             "text", "quality", "doc_id")

@@ -173,6 +173,7 @@ def document_toxicity(spark: SparkSession, root: str, threshold: float = 0.7) ->
     """Toxicity of every document, learned from two thirds of the labelled ones; the rest is
     marked as held out, to measure accuracy on."""
     docs, labels = (read_table(spark, root, t) for t in ("documents", "labels"))
+    docs = docs.select("doc_id", "text")  # other columns may have a label's name
     held_out = remainder("doc_id", 3) == 1
     taught = labelled_sample(labels.where(~held_out), "doc_id", "toxic", SAMPLE)
     texts = docs.join(F.broadcast(taught.select("doc_id", "toxic")), "doc_id")  # of bounded size

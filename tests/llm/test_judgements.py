@@ -89,3 +89,18 @@ def test_sparse_sites_stay_near_their_parent(spark):
     assert found["big0"]["path_quality"] == pytest.approx((199 * 0.1 + 20 * host_a) / (199 + 20))
     assert found["lone"]["path_quality"] == pytest.approx(total / n)
     assert found["one"]["quality"] < 0.9  # a good text on a poor host
+
+
+def test_columns_named_like_labels_change_nothing(spark, root, tmp_path):
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    docs.withColumns({"toxic": F.lit("x"), "quality": F.lit(7)}).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{root}/labels.parquet").write.parquet(f"{tmp_path}/labels.parquet")
+    assert toxicity.document_toxicity(spark, str(tmp_path)).columns == ["doc_id", "held_out", "score", "predicted"]
+    assert quality.document_quality(spark, str(tmp_path)).count() == docs.count()
+
+
+def test_numerals_are_no_letters(table):
+    profiles = language.learn_profiles(table(["the cat", "le chat"], ["en", "fr"]), "text", "lang", "doc_id")
+    found = table(["½", "²", "ⅷ", "①", "12 _", "½ the cat"]).orderBy("doc_id").select(
+        language.detect(F.col("text"), profiles)["language"]).collect()
+    assert [r[0] for r in found] == ["und"] * 5 + ["en"]

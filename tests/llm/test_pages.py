@@ -1,3 +1,5 @@
+import time
+
 from quill.llm import html_extract
 
 PAGE = "<html><head><title>T</title><style>p{}</style><script>x='</p>'</script></head><body>%s</body></html>"
@@ -49,3 +51,20 @@ def test_neighbours_reveal_template_lines(spark):
     found = {r["page_id"]: r["text"] for r in html_extract.extract(pages, "page_id", "url", "html").collect()}
     assert found == {1: "first", 2: "second", 3: "third", 4: "third", 5: "Site name alone All rights reserved",
                      6: "", 7: "", 8: "Site name"}
+
+
+def test_articles_protect_only_their_own_lines(spark):
+    def page(body, note):
+        return PAGE % f"<p>Site name</p><article><p>{body}<p>shared passage</article><p>{note}"
+
+    rows = [(i, f"http://a.example/{i}", page(f"body {i}", f"note {i}")) for i in range(3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in html_extract.extract(pages, "page_id", "url", "html").collect()}
+    assert found == {i: f"body {i} shared passage note {i}" for i in range(3)}
+    assert html_extract.extract(pages.limit(0), "page_id", "url", "html").count() == 0
+
+
+def test_stray_end_tags_cost_no_more_than_others():
+    start = time.process_time()
+    assert text("<b>" * 60_000 + "</i>" * 60_000 + "x") == "x"
+    assert time.process_time() - start < 5

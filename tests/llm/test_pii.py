@@ -1,4 +1,5 @@
 import os
+import time
 import re
 
 import numpy as np
@@ -117,3 +118,17 @@ def test_spans_and_masks(spark, table, tagger):
     for row in rows:
         assert [(s["start"], s["end"], s["kind"]) for s in row["s"] if s["strict"]] == pii.strict_spans(row["text"] or "")
     assert pii.learn_tagger(table(ODD), "text", "doc_id") is None
+
+
+def test_masking_takes_time_in_proportion(table):
+    """A made-up list of a hundred thousand addresses."""
+    docs = table(["10.1.2.3 word " * 100_000])
+    start = time.monotonic()
+    clean = docs.select(pii.masked(F.col("text"), pii.personal_data(F.col("text"), None))).first()[0]
+    assert clean == "<ip> word " * 100_000 and time.monotonic() - start < 30
+
+
+def test_guesses_beside_sure_spans_stay():
+    sure = [(10, 20, "email"), (12, 15, "ip"), (30, 40, "ip")]
+    guessed = [(0, 10, "card"), (5, 11, "card"), (20, 30, "phone"), (16, 18, "ip"), (39, 50, "ip"), (40, 41, "ip")]
+    assert pii._apart(guessed, sure) == [g for g in guessed if not any(g[0] < s[1] and s[0] < g[1] for s in sure)]
