@@ -29,6 +29,13 @@ LIST = "_also_viewed"
 LIST_KEY = "_also_viewed_digest"
 
 
+def _stored(summary: DataFrame, output: str | None, name: str) -> DataFrame:
+    """The summary record, also stored under its name where an output folder is given."""
+    if output:
+        save_summary(summary, f"{output}/summaries/{name}")
+    return summary
+
+
 # ---------------------------------------------------------------------------------
 # product ratings
 # ---------------------------------------------------------------------------------
@@ -59,10 +66,10 @@ def product_ratings(spark: SparkSession, root: str, output: str | None = None) -
     return result
 
 
-def product_ratings_summary(spark: SparkSession, root: str) -> DataFrame:
+def product_ratings_summary(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Seven-number summary of the product ratings table."""
     table = product_ratings_table(read_products(spark, root), read_reviews(spark, root))
-    return summary_record(table, ["meanRating", "countRating"])
+    return _stored(summary_record(table, ["meanRating", "countRating"]), output, "product_ratings")
 
 
 # ---------------------------------------------------------------------------------
@@ -100,10 +107,10 @@ def flatten_summary(flat: DataFrame) -> DataFrame:
     )
 
 
-def catalog_flatten_summary(spark: SparkSession, root: str) -> DataFrame:
+def catalog_flatten_summary(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Rank statistics and null / distinct counts of the flattened catalogue."""
     flat = flatten(read_products(spark, root))
-    return flatten_summary(flat)
+    return _stored(flatten_summary(flat), output, "catalog_flatten")
 
 
 # ---------------------------------------------------------------------------------
@@ -156,10 +163,10 @@ def also_viewed_prices(spark: SparkSession, root: str, output: str | None = None
     return result
 
 
-def also_viewed_prices_summary(spark: SparkSession, root: str) -> DataFrame:
+def also_viewed_prices_summary(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Summary record of the also-viewed price features."""
     t = also_viewed_price_features(read_products(spark, root))
-    return summary_record(t, ["meanPriceAlsoViewed", "countAlsoViewed"])
+    return _stored(summary_record(t, ["meanPriceAlsoViewed", "countAlsoViewed"]), output, "also_viewed_prices")
 
 
 def also_viewed_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -266,9 +273,9 @@ def impute_summary(imputed: DataFrame) -> DataFrame:
     return imputed.agg(*aggs)
 
 
-def catalog_impute_summary(spark: SparkSession, root: str) -> DataFrame:
+def catalog_impute_summary(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Fill statistics of the imputed catalogue and its number of 'unknown' titles."""
-    return impute_summary(impute_catalog(read_products(spark, root)))
+    return _stored(impute_summary(impute_catalog(read_products(spark, root))), output, "catalog_impute")
 
 
 # ---------------------------------------------------------------------------------

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quill.functions.catalog import title_tokens as tokenize
+from quill.functions.catalog import top_category
 from quill.operators.encode import frequency_index
 from quill.plans.catalog.products import flatten
 from quill.sources.sinks import save_summary, write_table
@@ -151,28 +152,30 @@ def synonym_summary(docs: DataFrame, synonyms: DataFrame, model, queries: list[s
     return spark.createDataFrame([tuple(fields)], schema)
 
 
+def with_title_vectors(products: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+    """Every product row with ``titleVector``: the mean of its title's in-vocabulary token vectors
+    (each occurrence counted), zeros when no token is in the vocabulary, NULL without a title."""
+    model = fit_word_vectors(tokenized_titles(products), min_count)
+    zeros = F.when(F.col("title").isNotNull(), F.array_repeat(F.lit(0.0), VECTOR_SIZE))
+    if model is None:
+        return products.withColumn("titleVector", zeros)
+    vectors = model.getVectors().select(F.col("word").alias("token"), F.col("vector"))
+    # Titles with the same tokens share one vector, whatever their letter case was.
+    keyed = products.withColumn("_title", F.sha2(F.to_json(tokenize(F.col("title"))), 256))
+    distinct = keyed.where(F.col("title").isNotNull()).groupBy("_title").agg(F.first(tokenize(F.col("title"))).alias("tokens"))
+    means = distinct.select("_title", F.explode("tokens").alias("token")).join(vectors, "token").groupBy("_title").agg(
+        vector_to_array(Summarizer.mean(F.col("vector"))).alias("mean"))
+    return keyed.join(means, "_title", "left").select(*products.columns, F.coalesce("mean", zeros).alias("titleVector"))
+
+
 def title_vectors(spark: SparkSession, root: str, min_count: int = MIN_COUNT,
                   output: str | None = None) -> DataFrame:
-    """Each titled product record embedded as the mean of its in-vocabulary token
-    vectors (each occurrence counted); zeros when no token is in the vocabulary."""
-    products = read_products(spark, root)
-    docs = tokenized_titles(products)
-    model = fit_word_vectors(docs, min_count)
-    zeros = F.array_repeat(F.lit(0.0), VECTOR_SIZE)
-    if model is None:
-        result = docs.select("asin", zeros.alias("title_vector"))
-    else:
-        vectors = model.getVectors().select(F.col("word").alias("token"), F.col("vector"))
-        # Titles with the same tokens share one vector, whatever their letter case was.
-        keyed = docs.withColumn("_title", F.sha2(F.to_json("tokens"), 256))
-        tokens = keyed.groupBy("_title").agg(F.first("tokens").alias("tokens")).select("_title", F.explode("tokens").alias("token"))
-        means = tokens.join(vectors, "token").groupBy("_title").agg(
-            vector_to_array(Summarizer.mean(F.col("vector"))).alias("title_vector"))
-        result = keyed.join(means, "_title", "left").select(
-            "asin", F.coalesce("title_vector", zeros).alias("title_vector"))
+    """The title vector of each titled product record.  With ``output``, the whole product table is
+    written with the vectors."""
+    result = with_title_vectors(read_products(spark, root), min_count)
     if output:
         result = write_table(result, f"{output}/title_vectors")
-    return result
+    return result.where(F.col("title").isNotNull()).select("asin", F.col("titleVector").alias("title_vector"))
 
 
 # ---------------------------------------------------------------------------------
@@ -192,12 +195,27 @@ def category_index_table(rows: DataFrame) -> DataFrame:
 
 
 def one_hot_rows(rows: DataFrame, index: DataFrame) -> tuple[DataFrame, int]:
+    """Rows with their category's one-hot vector, and the number of categories.  The index is no
+    longer than such a vector, so every task can hold it."""
     n_levels = index.count()
-    indexed = rows.join(index.select("category", "category_index"), on="category", how="inner")
+    indexed = rows.join(F.broadcast(index.select("category", "category_index")), on="category", how="inner")
     enc = OneHotEncoder(inputCols=["category_index"], outputCols=["categoryOneHot"], dropLast=False)
     return enc.fit(indexed).transform(indexed), n_levels
 
 
+def with_categories(products: DataFrame, index: DataFrame, components: list[list[float]] | None = None) -> DataFrame:
+    """Every product row with ``category``, ``categoryIndex`` and ``categoryOneHot``, and with
+    ``categoryPCA`` where each category's projection is given; NULL without a category."""
+    slots = F.sequence(F.lit(0), F.lit(max(0, index.count() - 1)))
+    known = index.select("category", F.col("category_index").alias("categoryIndex"), F.transform(
+        slots, lambda i: (i == F.col("category_index")).cast("double")).alias("categoryOneHot"))
+    if components is not None:
+        projected = index.sparkSession.createDataFrame(list(enumerate(components)), "categoryIndex int, categoryPCA array<double>")
+        known = known.join(projected, "categoryIndex").select(*known.columns, "categoryPCA")
+    named = products.withColumn("category", top_category(F.col("categories")))
+    return named.join(F.broadcast(known), "category", "left").select(*products.columns, *known.columns)
+
+
 def category_one_hot_mean(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Each category's index, row count and share (its element of the mean one-hot vector)."""
     rows = _category_rows(spark, root)
@@ -206,10 +224,7 @@ def category_one_hot_mean(spark: SparkSession, root: str, output: str | None = N
     result = index.select("category", "category_index", "n_rows",
                           (F.col("n_rows") / F.lit(float(total))).alias("mean"))
     if output:
-        encoded, _ = one_hot_rows(rows, index)
-        write_table(encoded.select("asin", "category", F.col("category_index").alias("categoryIndex"),
-                                   vector_to_array("categoryOneHot").alias("categoryOneHot")),
-                    f"{output}/category_one_hot")
+        write_table(with_categories(read_products(spark, root), index), f"{output}/category_one_hot")
         result = write_table(result, f"{output}/category_one_hot_mean")
         # One slot per category: the vector is as long as the category vocabulary.
         ordered = F.array_sort(F.collect_list(F.struct("category_index", "mean")))
@@ -234,7 +249,7 @@ def category_pca(spark: SparkSession, root: str, k: int = PCA_COMPONENTS,
     variance = model.explainedVariance.toArray()
     out = [(i, float(variance[i]), abs(float(mean[i]))) for i in range(kk)]
     if output:
-        write_table(projected.select("asin", "category", vector_to_array("categoryPCA").alias("categoryPCA")),
+        write_table(with_categories(read_products(spark, root), index, model.pc.toArray().tolist()),
                     f"{output}/category_pca_rows")
         save_summary(spark.createDataFrame(
             [(encoded.count(), [float(x) for x in mean])],
@@ -242,3 +257,17 @@ def category_pca(spark: SparkSession, root: str, k: int = PCA_COMPONENTS,
     encoded.unpersist()
     return spark.createDataFrame(out, "component int, explained_variance double, mean_projection_abs double")
 
+
+def product_vector_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The whole product table with its vectors, as input for models: title vector, category index,
+    one-hot category, and the latter's projection on the leading principal components."""
+    products = read_products(spark, root)
+    rows = _category_rows(spark, root).select("category")
+    index = category_index_table(rows)
+    encoded, n_levels = one_hot_rows(rows, index)
+    components = [] if not n_levels else PCA(
+        k=min(PCA_COMPONENTS, n_levels), inputCol="categoryOneHot", outputCol="categoryPCA").fit(encoded).pc.toArray().tolist()
+    result = with_categories(with_title_vectors(products), index, components)
+    if output:
+        result = write_table(result, f"{output}/product_vector_table")
+    return result

@@ -79,3 +79,29 @@ def test_pca_matches_eigendecomposition(spark):
         distinct = all(abs(vals[i] - vals[j]) > 1e-9 for j in range(len(vals)) if j != i)
         if distinct:
             assert got[i][2] == pytest.approx(abs(vecs[:, i] @ p), rel=1e-5, abs=1e-9)
+
+
+def test_product_vector_table(spark, tmp_path):
+    root = data_root("sf0.1")
+    products = T.read_products(spark, root)
+    T.product_vector_table(spark, root, str(tmp_path))
+    table = spark.read.parquet(f"{tmp_path}/product_vector_table")
+    assert table.columns == [*products.columns, "titleVector", "category", "categoryIndex", "categoryOneHot", "categoryPCA"]
+    plain = lambda df: df.select("asin", "title", F.to_json("related"), F.to_json("salesRank"), "categories", "brand")
+    assert plain(table).exceptAll(plain(products)).count() == 0 and table.count() == products.count()
+    assert table.where("(title IS NULL) <> (titleVector IS NULL)").count() == 0
+    assert table.where("(category IS NULL) <> (categoryPCA IS NULL)").count() == 0
+    index = {r["category"]: r["category_index"] for r in T.category_one_hot_mean(spark, root).collect()}
+    rows = table.where("category IS NOT NULL").select("category", "categoryIndex", "categoryOneHot", "categoryPCA").distinct().collect()
+    assert {r["category"]: r["categoryIndex"] for r in rows} == index and len(rows) == len(index)
+    for r in rows:
+        assert r["categoryOneHot"] == [float(i == r["categoryIndex"]) for i in range(len(index))]
+    projected = np.array([r["categoryPCA"] for r in sorted(rows, key=lambda r: r["categoryIndex"])])
+    assert projected.shape == (len(index), 15) and np.allclose(projected.T @ projected, np.eye(15), atol=1e-8)
+
+
+def test_summaries_are_stored_under_their_names(spark, tmp_path):
+    from quill.plans.catalog import products as P
+    for name in ("product_ratings", "catalog_flatten", "also_viewed_prices", "catalog_impute"):
+        record = getattr(P, f"{name}_summary")(spark, data_root("sf0.01"), str(tmp_path)).first()
+        assert spark.read.json(f"{tmp_path}/summaries/{name}").first()["count_total"] == record["count_total"]
