@@ -9,7 +9,6 @@ length of the profile where it is missing.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,14 +24,14 @@ PROFILE = 400
 SAMPLE = 600
 UNKNOWN = "und"
 
-# Characters such as fractions and Roman numerals count as word characters, but are no letters.
-_numbers = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-_not_letters = re.compile(rf"[\W_{_numbers}]+")
+_not_letters = re.compile(r"[\W\d_]+")
 
 
 def sequences(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The text's sequences of one to three characters, packed into integers, and their
     counts.  Runs of anything but letters are one space."""
+    if not any(map(str.isalpha, text)):  # fractions and the like are word characters, but no letters
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     letters = _not_letters.sub(" ", f" {text} ".lower())
     codes = np.frombuffer(letters.encode("utf-32-le", "replace"), dtype="<u4").astype(np.int64)
     if len(codes) < 3:
