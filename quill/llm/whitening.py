@@ -134,7 +134,8 @@ def embedding_components(spark: SparkSession, root: str, most: int = COMPONENTS)
     n = F.lit(fit.n).cast("long")
     squares = F.zip_with("x", F.lit(fit.sums).cast("array<long>"), lambda x, total: (n * x - total) * (n * x - total))
     deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda a, b: a + b)
-    return (found.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    once = found.select("vec_id", deviation.alias("deviation"), "whitened")  # not once for each component
+    return (once.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
             .select("vec_id", (F.col("place") + 1).cast("int").alias("component"), n.alias("n"), "deviation", "whitened",
                     F.get(F.lit(fit.explained.tolist()), "place").alias("explained"),
                     F.lit(float(error)).alias("identity_error")))
