@@ -27,7 +27,7 @@ QUANTILE_ACCURACY = 20_000
 SAMPLES_PER_BUCKET = 20
 
 
-def _bucket_expr(value: Column, boundaries: list) -> Column:
+def bucket_of(value: Column, boundaries: list) -> Column:
     """Bucket index = number of boundaries strictly below ``value``, as a balanced tree
     of comparisons (log2(B) deep, fully code-generated)."""
     def build(lo: int, hi: int) -> Column:
@@ -85,7 +85,7 @@ def running_totals(df: DataFrame, order_cols: list[str], group_cols: list[str] |
             w.alias("w"), *[F.sum(c).alias(c) for c in extra])
     sums = ["w", *extra]
 
-    agg = agg.withColumn(BUCKET, _bucket_expr(F.col(first), range_boundaries(agg, first)))
+    agg = agg.withColumn(BUCKET, bucket_of(F.col(first), range_boundaries(agg, first)))
 
     totals = agg.groupBy(*group_cols, BUCKET).agg(
         F.count(F.lit(1)).alias("_bd"), *[F.sum(c).alias(f"_b_{c}") for c in sums])
@@ -129,7 +129,7 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str) -> DataFra
     """
     per_value = df.where(F.col(order_col).isNotNull()).groupBy(order_col).agg(
         F.max(value_col).alias("_vmax"))
-    keyed = per_value.withColumn(BUCKET, _bucket_expr(F.col(order_col), range_boundaries(per_value, order_col)))
+    keyed = per_value.withColumn(BUCKET, bucket_of(F.col(order_col), range_boundaries(per_value, order_col)))
     buckets = keyed.groupBy(BUCKET).agg(F.max("_vmax").alias("_bmax"))
     prior_buckets = Window.partitionBy(F.lit(0)).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = buckets.select(BUCKET, F.max("_bmax").over(prior_buckets).alias("_off"))
