@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import cache
 from heapq import heapify, heappop, heappush
 from itertools import chain, filterfalse
 
 import numpy as np
 import pandas as pd
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ PRE_TOKENS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
               r"| ?[^\p{White_Space}\p{L}\p{N}]+"
               r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
+#: A character that every matcher takes for a letter, a number, and neither.
+LETTER, NUMBER, SIGN = "\u00e9", "\u00b2", "\u00a7"
+
 #: Distinct pre-tokens a worker remembers, and characters it splits before looking them up.
 REMEMBERED = 200_000
 BLOCK_CHARS = 1_000_000
@@ -156,7 +161,7 @@ class ByteBpe:
         known = _ids.setdefault(self.key, {})
         if len(known) > REMEMBERED:
             known.clear()
-        words = [SPLIT(text) for text in texts]
+        words = [split(text) for text in texts]
         new = list(filterfalse(known.__contains__, set(chain.from_iterable(words))))
         if new:
             for word, i in zip(new, self.whole.find(new).tolist(), strict=True):
@@ -168,7 +173,30 @@ class ByteBpe:
         return b"".join(self.tokens[np.frombuffer(ids, dtype="<u4")])
 
 
-SPLIT = regex.compile(PRE_TOKENS).findall
+SPLIT = regex.compile(PRE_TOKENS)
+
+
+@cache
+def stand_ins() -> dict[str, str]:
+    """Characters that tiktoken's matcher puts in another class than ours, each with a character
+    of its class there.  Matchers follow different versions of Unicode."""
+    every = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    single = {bytes([b]): b for b in range(256)}
+    removed, added = {}, {}
+    for kind, member in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER)):
+        library = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=single, special_tokens={})
+        theirs, ours = set(bytes(library.encode_ordinary(every)).decode()), set(regex.findall(kind, every))
+        removed |= dict.fromkeys(ours - theirs, SIGN)
+        added |= dict.fromkeys(theirs - ours, member)
+    return removed | added
+
+
+def split(text: str) -> list[str]:
+    """The pre-tokens of a text.  Rare characters are replaced to find the borders only."""
+    if text.isascii() or stand_ins().keys().isdisjoint(text):
+        return SPLIT.findall(text)
+    plain = text.translate(str.maketrans(stand_ins()))
+    return [text[m.start():m.end()] for m in SPLIT.finditer(plain)]
 
 
 def _blocks(texts: list[str]) -> Iterator[list[str]]:

@@ -4,7 +4,7 @@ import os
 import numpy as np
 import tiktoken
 from hypothesis import example, given, settings
-from hypothesis import example, strategies as st
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -47,6 +47,16 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, table):
         assert bytes(row["back"]) == text.encode()
 
 
+def test_every_character_is_split_like_the_library():
+    single = {bytes([b]): b for b in range(256)}
+    library = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=single | {b"a\xf0": 256}, special_tokens={})
+    encoder = byte_bpe.ByteBpe(single | {b"a\xf0": 256})  # joins a letter and the character after it
+    texts = ["".join(f"a{chr(c)}1{chr(c)} " for c in range(start, start + 4096) if not 0xD800 <= c < 0xE000)
+             for start in range(0, 0x110000, 4096)]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text), hex(ord(text[1]))
+
+
 def test_counts_equal_the_library(table):
     path = file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
