@@ -1,9 +1,10 @@
 """Fingerprints of documents that can be added and subtracted.
 
-Each paragraph is hashed to a wide vector of zeros and ones, and a document's fingerprint is
-the sum of its paragraphs' vectors, lane by lane modulo 2^16.  The order of paragraphs does
-not matter, and inserting or deleting one adds or subtracts its vector without reading the
-rest.  Seen as signs, the lanes of two documents also tell how many paragraphs they share.
+Each paragraph is hashed to a vector of 256 zeros and ones, the bits of several seeded hashes,
+and a document's fingerprint is the sum of its paragraphs' vectors, lane by lane modulo 2^16.
+The order of paragraphs does not matter, and inserting or deleting one adds or subtracts its
+vector without reading the rest.  Seen as signs, the lanes of two documents also tell how many
+paragraphs they share.  NULL and empty texts have no paragraphs: all their lanes are zero.
 
 Everything here is a column expression that Spark evaluates itself.
 """
@@ -14,19 +15,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quill.llm.text import read_table, whole_text
+from quill.operators.ranking import bucket_of, range_boundaries
 
-#: Two lanes share each of 32 long integers, so sums stay exact for any text that fits a row.
-PAIRS = 32
+#: Each seed gives a hash of its own, whose 64 bits are lanes.
+SEEDS = 4
+#: Two lanes share each long integer, so sums stay exact for any text that fits a row.
+PAIRS = 32 * SEEDS
 ONES = (1 << 32) + 1
 #: Lines and the sentences in them are hashed one by one: many texts have a single line.
 BREAKS = r"\n+|(?<=[.!?])\s+"
-#: Key ranges for each shuffle partition when documents are put in order.
-RANGES = 8
 
 
 def paragraph_hashes(text: Column) -> Column:
+    """For every paragraph, one hash for each seed."""
     parts = F.filter(F.split(whole_text(text), BREAKS), lambda p: p != "")
-    return F.transform(parts, lambda p: F.xxhash64(p))
+    return F.transform(parts, lambda p: F.array(*[F.xxhash64(F.lit(seed), p) for seed in range(SEEDS)]))
 
 
 def add_up(hashes: Column) -> Column:
@@ -34,13 +37,13 @@ def add_up(hashes: Column) -> Column:
 
     def pair(j: int) -> Column:
         return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h:
-                           total + F.shiftrightunsigned(h, j).bitwiseAND(F.lit(ONES)))
+                           total + F.shiftrightunsigned(h[j // 32], j % 32).bitwiseAND(F.lit(ONES)))
 
     return F.array(F.size(hashes).cast("long"), *map(pair, range(PAIRS)))
 
 
 def written(sums: Column) -> Column:
-    """The fingerprint as hexadecimal text, four digits for each lane."""
+    """The fingerprint as hexadecimal text: the number of paragraphs, then four digits for each lane."""
     digits = F.transform(sums, lambda s: F.lpad(F.hex(
         F.shiftleft(F.shiftrightunsigned(s, 32).bitwiseAND(F.lit(0xFFFF)), 16)
         .bitwiseOR(s.bitwiseAND(F.lit(0xFFFF)))), 8, "0"))
@@ -74,17 +77,13 @@ def with_next(docs: DataFrame, key: str) -> DataFrame:
     """Rows as ``own`` and the row of the next larger key as ``next``; the first row follows
     the last.
 
-    Keys are cut into ranges of equal width, a few for each shuffle partition, and each range
-    is ordered by itself.  The first row of a range is also sent to the range before it, so
+    Keys are cut at quantiles into one range for each shuffle partition, and each range is
+    ordered by itself.  The first row of a range is also sent to the range before it, so
     neighbours across a border meet and rows are shuffled once.  Keys must be integers; of
     rows with the same key, the order is that of their other columns.
     """
-    spark = docs.sparkSession
-    parts = RANGES * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    low, high = docs.agg(F.min(key), F.max(key)).first()
-    width = max(1, ((high or 0) - (low or 0)) // parts + 1)
     rows = docs.select(F.col(key).alias("key"), F.struct(*docs.columns).alias("own"),
-                       F.floor(F.col(key) / F.lit(width)).alias("range"))
+                       bucket_of(F.col(key), range_boundaries(docs, key)).alias("range"))
     order = Window.orderBy("range")
     firsts = (rows.groupBy("range").agg(F.min("key").alias("key"))
               .select("key", F.lag("range").over(order).alias("before"),

@@ -10,7 +10,7 @@ and each mask still compares about half of the bits.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -85,18 +85,19 @@ def links_within(nodes: np.ndarray, prints: np.ndarray, radius: int) -> Iterator
                 nodes, prints = nodes[~near], prints[~near]
 
 
-def near_duplicates(docs: DataFrame, text: str, key: str, shingle: int, radius: int) -> DataFrame:
+def near_duplicates(docs: DataFrame, text: str, key: str, shingle: int, radius: int,
+                    keep: Sequence[str] = ()) -> DataFrame:
     """``key``, ``fingerprint`` and ``component`` of every row: rows whose fingerprints are
     connected by steps of at most ``radius`` bits share the smallest key among them.
 
     Exact copies have one fingerprint and are compared once, so a group of copies of any size
     costs no more than one text.  Texts without words link like any others.  Rows that
-    repeat a key are kept.  The key must be an integer.
+    repeat a key are kept.  The key must be an integer.  Columns in ``keep`` stay in the result.
     """
     small_batches(docs.sparkSession)
     checkpoint_dir(docs.sparkSession)
     prints = docs.select(F.col(key).cast("long").alias("key"),
-                         fingerprint(F.col(text), shingle).alias("print")).checkpoint()
+                         fingerprint(F.col(text), shingle).alias("print"), *keep).checkpoint()
     nodes = prints.groupBy("print").agg(F.min("key").alias("node")).checkpoint()
 
     masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in covering_masks(radius)])
@@ -117,7 +118,7 @@ def near_duplicates(docs: DataFrame, text: str, key: str, shingle: int, radius:
     groups = (nodes.join(connected_components(links), "node", "left")
               .select("print", F.coalesce("component", "node").alias("component")).checkpoint())
     return (prints.join(groups, "print")
-            .select(F.col("key").alias(key), F.col("print").alias("fingerprint"), "component"))
+            .select(F.col("key").alias(key), F.col("print").alias("fingerprint"), "component", *keep))
 
 
 def document_near_duplicates(spark: SparkSession, root: str, shingle: int = 3,

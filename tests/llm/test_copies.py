@@ -1,5 +1,6 @@
 """Near copies, fingerprints and benchmark passages against brute force."""
 
+import hashlib
 import os
 import random
 from fractions import Fraction
@@ -86,14 +87,23 @@ def test_likeness_follows_shared_paragraphs(table):
     first = rows.where("doc_id = 0").select(F.col("sums").alias("other"))
     near = [r[0] for r in rows.join(F.broadcast(first)).orderBy("doc_id")
             .select(multiset_hash.likeness(F.col("sums"), F.col("other"))).collect()]
-    assert near[0] == 1 and 0.2 < near[1] < 0.8 and near[2] < 0.4
+    assert near[0] == 1 and 0.35 < near[1] < 0.65 and near[2] < 0.2
 
 
-def test_every_row_meets_the_next(table):
+def test_every_row_meets_the_next(spark, table):
     ids = random.Random(3).sample(range(-500, 100_000), 300)
     found = multiset_hash.with_next(table(["t"] * 300, ids=ids), "doc_id").collect()
     ids.sort()
     assert {r["own"]["doc_id"]: r["next"]["doc_id"] for r in found} == dict(zip(ids, ids[1:] + ids[:1]))
+    far = multiset_hash.with_next(table(["t"] * 300, ids=[*range(299), 10**15]), "doc_id")
+    assert far.where("next.doc_id = case own.doc_id when 298 then 1000000000000000 "
+                     "when 1000000000000000 then 0 else own.doc_id + 1 end").count() == 300
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:  # one key far away does not push the others together
+        sizes = far.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sizes < 200
     one = multiset_hash.with_next(table(["t"], ids=[4]), "doc_id").collect()
     assert [(r["own"]["doc_id"], r["next"]["doc_id"]) for r in one] == [(4, 4)]
     assert multiset_hash.with_next(table([]), "doc_id").count() == 0
@@ -101,7 +111,14 @@ def test_every_row_meets_the_next(table):
 
 def test_edited_texts(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    near, other = multiset_hash.document_fingerprints(spark, root).agg(F.avg("near_edited"), F.avg("near_next")).first()
+    found = {r["doc_id"]: r for r in multiset_hash.document_fingerprints(spark, root).collect()}
+    texts = sorted((r["doc_id"], r["text"] or "") for r in spark.read.parquet(f"{root}/documents.parquet").collect())
+    for (key, text), (_, following) in zip(texts, texts[1:] + texts[:1], strict=True):
+        edited = text[:len(text) - len(text) // 2] + following[:len(text) // 2]
+        assert found[key]["n_chars"] == len(text)
+        assert found[key]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+        assert len(found[key]["fingerprint"]) == 8 + 4 * 64 * multiset_hash.SEEDS
+    near, other = (sum(r[c] for r in found.values()) / len(found) for c in ("near_edited", "near_next"))
     assert near > other + 0.2
 
 

@@ -26,6 +26,15 @@ def test_stages_over_odd_rows(spark, table):
     assert empty.count() == 0
 
 
+def test_near_copies_with_repeated_ids(spark, table):
+    words = "one two three four five six seven eight nine ten".split()
+    texts = [" ".join(words[i:] + words[:i]) + f" {i}" * 5 for i in range(4)]
+    docs = table([texts[0], texts[0], texts[1], texts[2], texts[2], None, "", ""], "en", ids=[1, 2, 2, 3, 3, 4, 5, None])
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").select("doc_id", "text").collect()
+    assert {tuple(r) for r in kept} == {(1, texts[0]), (2, texts[1]), (3, texts[2]), (4, None), (None, "")}
+    assert len(kept) == 5
+
+
 def test_whole_run(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assert 0 < corpus_pipeline.run(spark, root).count() < spark.read.parquet(f"{root}/documents.parquet").count()
