@@ -25,11 +25,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.  Rows that repeat
-    an id stay or go together."""
-    groups = simhash.near_duplicates(docs, "text", "doc_id", shingle=3, radius=3)
-    copies = groups.where("doc_id <> component").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near copies, the one with the smallest id.  Texts that
+    share an id are judged one by one, and rows that repeat both id and text count as copies.
+    Rows without an id stay."""
+    hashed = put(docs, **{"text hash": F.xxhash64("text")})
+    groups = simhash.near_duplicates(hashed.where("doc_id is not null"), "text", "doc_id", shingle=3, radius=3, keep=["text hash"])
+    first = groups.groupBy("component").agg(F.min(F.struct("doc_id", "text hash")).alias("first")).select("first.*")
+    kept = hashed.join(first, ["doc_id", "text hash"], "left_semi").dropDuplicates(["doc_id", "text hash"])
+    return kept.select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
