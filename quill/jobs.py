@@ -8,13 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from quill.plans.catalog import importance, products
-from quill.plans.credit import credit
-from quill.plans.models import credit_models, credit_validation, rating_models, review_models
-from quill.plans.reviews import examples, overlap, recommend, reviews
+from quill.plans.credit import credit, monitoring
+from quill.plans.models import credit_decisions, credit_models, credit_validation, rating_models, review_models
+from quill.plans.reviews import examples, fair_ratings, highlights, overlap, recommend, reviews
 from quill.plans.text import titles
 
-MODULES = [products, importance, reviews, examples, overlap, recommend, credit, credit_models, credit_validation,
-           rating_models, review_models, titles]
+MODULES = [products, importance, reviews, examples, overlap, recommend, highlights, fair_ratings, credit, monitoring,
+           credit_models, credit_validation, credit_decisions, rating_models, review_models, titles]
 
 
 def batch_jobs() -> dict[str, Callable]:

@@ -248,6 +248,17 @@ def split_assignment(cleaned: DataFrame, test_share: float = 0.2, seed: int = 42
     return split.exact_split(cleaned, "snapshot_id", test_share, seed)
 
 
+def first_test_day(dated: DataFrame, share: float):
+    """The latest day such that at least ``share`` of all rows are dated that day or later."""
+    days = dated.groupBy("snapshot_date").count().collect()  # one row for each day of the calendar
+    least, later = share * sum(r["count"] for r in days), 0
+    for day, n in sorted(map(tuple, days), reverse=True):
+        later += n
+        if later >= least:
+            return day
+    return None
+
+
 def credit_split_assignment(spark: SparkSession, root: str) -> DataFrame:
     """Repeatable 80/20 assignment with exactly ceil(0.2 n) test rows."""
     cleaned = clean(read_credit(spark, root)).select("snapshot_id")

@@ -75,11 +75,12 @@ def require_binary_label(df: DataFrame, label: str = LABEL) -> None:
 
 
 def default_features(cleaned: DataFrame, with_balance: bool = False, with_label: bool = False,
-                     with_brackets: bool = False, keep: list[str] | None = None) -> FeatureTable:
+                     with_brackets: bool = False, keep: list[str] | None = None,
+                     fitted_on: DataFrame | None = None) -> FeatureTable:
     """Score, income and the indicators of the three categorical attributes (levels fitted
-    on ``cleaned``); optionally the label and income-bracket indicators.  Columns in ``keep``
-    stay beside the key and the label."""
-    levels = encode.fit_levels(cleaned, CATEGORICAL)
+    on ``cleaned``, or on other rows); optionally the label and income-bracket indicators.
+    Columns in ``keep`` stay beside the key and the label."""
+    levels = encode.fit_levels(cleaned if fitted_on is None else fitted_on, CATEGORICAL)
     exprs = [("vantage3_score", F.col("vantage3_score"))]
     if with_label:
         exprs.append((LABEL, F.col(LABEL)))
@@ -220,15 +221,19 @@ def default_probability_scoring(spark: SparkSession, root: str, output: str | No
 # loss model
 # ---------------------------------------------------------------------------------
 
+def fit_loss(train: DataFrame):
+    """Least squares for the balance lost at default."""
+    return LinearRegression(featuresCol=FEATURES, labelCol="bad_balance", regParam=0.0, fitIntercept=True,
+                            standardization=False, maxIter=500, tol=1e-10).fit(train)
+
+
 def loss_model(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares model of the balance lost at default: total test prediction and MSE."""
     cleaned = clean(read_credit(spark, root))
     table = default_features(cleaned, with_balance=True, with_label=True)
     rows = table.assembled(split_rows(table, 0.2, 42))
     with persisted(rows.where(F.col("split") == "train")) as train:
-        model = LinearRegression(featuresCol=FEATURES, labelCol="bad_balance", regParam=0.0,
-                                 fitIntercept=True, standardization=False, maxIter=500,
-                                 tol=1e-10).fit(train)
+        model = fit_loss(train)
         n_train = train.count()
     test = model.transform(rows.where(F.col("split") == "test"))
     row = test.agg(F.count(F.lit(1)).alias("n_test"), F.sum("prediction").alias("loss_prevented"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.operators import metrics
-from quill.plans.credit.credit import clean
+from quill.plans.credit.credit import clean, first_test_day
 from quill.plans.models.credit_models import (KEY, LABEL, default_features, default_probability_fit, fit_logistic,
                                               persisted, require_binary_label, with_probability)
 from quill.session import checkpoint_dir
@@ -35,17 +35,6 @@ def default_model_calibration(spark: SparkSession, root: str) -> DataFrame:
                         F.col("mean_predicted_value").alias("mean_probability"))
 
 
-def first_test_day(dated: DataFrame, share: float):
-    """The latest day such that at least ``share`` of all rows are dated that day or later."""
-    days = dated.groupBy("snapshot_date").count().collect()  # one row for each day of the calendar
-    least, later = share * sum(r["count"] for r in days), 0
-    for day, n in sorted(map(tuple, days), reverse=True):
-        later += n
-        if later >= least:
-            return day
-    return None
-
-
 def score_newer(credit: DataFrame, dates: DataFrame, share: float = 0.2):
     """Fit the default model to the older snapshots and score the newest ``share`` of them.
 
