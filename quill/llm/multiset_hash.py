@@ -1,6 +1,6 @@
 """Fingerprints of documents that can be added and subtracted.
 
-Each paragraph is hashed to a vector of 256 zeros and ones, the bits of several seeded hashes,
+Each paragraph is hashed to a vector of 128 zeros and ones, the bits of several seeded hashes,
 and a document's fingerprint is the sum of its paragraphs' vectors, lane by lane modulo 2^16.
 The order of paragraphs does not matter, and inserting or deleting one adds or subtracts its
 vector without reading the rest.  Seen as signs, the lanes of two documents also tell how many
@@ -11,6 +11,8 @@ Everything here is a column expression that Spark evaluates itself.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from quill.llm.text import read_table, whole_text
 from quill.operators.ranking import bucket_of, range_boundaries
 
 #: Each seed gives a hash of its own, whose 64 bits are lanes.
-SEEDS = 4
+SEEDS = 2
 #: Two lanes share each long integer, so sums stay exact for any text that fits a row.
 PAIRS = 32 * SEEDS
 ONES = (1 << 32) + 1
@@ -26,20 +28,24 @@ ONES = (1 << 32) + 1
 BREAKS = r"\n+|(?<=[.!?])\s+"
 
 
+def _hashed(seed: int) -> Callable[[Column], Column]:
+    return lambda paragraph: F.xxhash64(F.lit(seed), paragraph)
+
+
 def paragraph_hashes(text: Column) -> Column:
-    """For every paragraph, one hash for each seed."""
+    """For every seed, the paragraphs' hashes."""
     parts = F.filter(F.split(whole_text(text), BREAKS), lambda p: p != "")
-    return F.transform(parts, lambda p: F.array(*[F.xxhash64(F.lit(seed), p) for seed in range(SEEDS)]))
+    return F.array(*[F.transform(parts, _hashed(seed)) for seed in range(SEEDS)])
 
 
 def add_up(hashes: Column) -> Column:
     """The number of paragraphs, then the lanes' sums in pairs."""
 
     def pair(j: int) -> Column:
-        return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h:
-                           total + F.shiftrightunsigned(h[j // 32], j % 32).bitwiseAND(F.lit(ONES)))
+        return F.aggregate(hashes[j // 32], F.lit(0).cast("long"), lambda total, h:
+                           total + F.shiftrightunsigned(h, j % 32).bitwiseAND(F.lit(ONES)))
 
-    return F.array(F.size(hashes).cast("long"), *map(pair, range(PAIRS)))
+    return F.array(F.size(hashes[0]).cast("long"), *map(pair, range(PAIRS)))
 
 
 def written(sums: Column) -> Column:
