@@ -122,7 +122,7 @@ class FragmentBpe:
             """Pre-tokens as letters for bytes.  Matchers agree on ASCII; which rarer characters are
             letters depends on their version of Unicode, so there the vocabulary's own one decides."""
             if chunk.isascii():
-                return [word.translate(letters) for word in SPLIT(chunk)]
+                return [word.translate(letters) for word in SPLIT.findall(chunk)]
             return [word for word, _ in rare(chunk)]
 
         def chunk_ids(chunk: str) -> bytes:

@@ -49,6 +49,12 @@ def test_any_text_gives_the_ids_of_the_library(library, bpe, text):
     assert bpe.decode(found) == library.decode(ids, skip_special_tokens=False) == text
 
 
+def test_plain_english_is_split_like_the_library(library, bpe):
+    text = "It's 12 o'clock,  they'll say;\tnot later than 1:30."  # made up, ASCII only
+    ids = library.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(bpe.encoder()(text), "<i4").tolist() == ids
+
+
 def test_parts_of_characters_decode_like_the_library(library, bpe):
     ids = library.encode("日本 é \U0001f600", add_special_tokens=False).ids
     for end in range(len(ids)):
