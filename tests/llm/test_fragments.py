@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from conftest import data_root
 from quill.llm import fragment_bpe
 
 from .conftest import ODD
@@ -80,6 +81,17 @@ def test_query_gives_digests_of_ids_and_text(spark, table, library, tmp_path):
         assert found[i]["decoded_sha256"] == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_query_covers_a_whole_corpus(spark, library):
+    root = data_root("sf0.01")
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
+    found = {r["doc_id"]: r for r in fragment_bpe.document_round_trips(spark, root).collect()}
+    assert found.keys() == texts.keys()
+    for i, text in texts.items():
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert found[i]["ids_sha256"] == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert found[i]["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+
+
 def test_other_kinds_of_vocabulary_are_refused(tmp_path, path):
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
