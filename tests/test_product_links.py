@@ -105,6 +105,14 @@ def test_blocks_do_not_change_shared_members(spark):
         assert {(r["item_a"], r["item_b"]): r["n"] for r in found} == expected and len(found) == len(expected)
 
 
+def test_pairs_are_counted_where_they_are_formed(spark):
+    members = spark.createDataFrame([(g, i) for g in range(3) for i in range(g, 20)], "g long, item long")
+    found = O.common_members(members, "g", "item")
+    after_forming = found._jdf.queryExecution().executedPlan().toString().split("Generate")[0]
+    assert "HashAggregate" in after_forming and "Exchange" not in after_forming
+    assert found.count() == 190
+
+
 def test_candidates_are_listed_rated_and_new(spark):
     reviewed = spark.createDataFrame([("r", "a", 5.0), ("r", "b", None), ("s", "b", 4.0), ("s", "c", 3.0), ("s", "d", None)],
                                      "reviewerID string, asin string, overall double")
