@@ -1,4 +1,4 @@
-"""Credit models on Spark ML: default probability, loss, income-bracket and
+"""Credit models: default probability, loss, income-bracket and
 feature-selected logistic regressions, the all-attributes model and forest comparison.
 
 Conventions shared by the logistic models: the objective is
@@ -17,7 +17,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.functions.credit import INCOME_BRACKET_LABELS, income_bracket, indicator
-from quill.operators import encode, metrics, selection, split
+from quill.operators import encode, forest, metrics, selection, split
 from quill.operators.ranking import dense_codes, running_totals
 from quill.plans.credit.credit import (ALL_CATEGORICAL, CATEGORICAL, KEYS, all_feature_rows, clean,
                                        digitize, histogram_edges)
@@ -363,11 +363,8 @@ def all_features_model(spark: SparkSession, root: str) -> DataFrame:
         "n_train bigint, n_test bigint, predicted_positives bigint, hard_auc double")
 
 
-def fit_forest(train: DataFrame, depth: int, seed: int, trees: int = 100):
-    return RandomForestClassifier(featuresCol=FEATURES, labelCol="y", numTrees=trees, maxDepth=depth,
-                                  impurity="gini", featureSubsetStrategy="sqrt", bootstrap=True,
-                                  subsamplingRate=1.0, seed=seed, maxBins=32,
-                                  cacheNodeIds=True).fit(train)
+def fit_forest(train: DataFrame, depth: int, seed: int, trees: int = 100) -> forest.Forest:
+    return forest.fit_forest(train, KEY, FEATURES, "y", depth, seed, trees)
 
 
 def forest_comparison(spark: SparkSession, root: str, seed: int = 7, concurrency: int = 4) -> DataFrame:
